@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,3 +24,45 @@ def keyword_pattern(keyword: Column) -> Column:
 def contains_keyword(text: Column, keyword: Column) -> Column:
     """Case-insensitive (Unicode lower case) containment with LIKE wildcards."""
     return F.like(F.lower(text), F.lower(keyword_pattern(keyword)))
+
+
+def _search_key(keyword: Column) -> Column:
+    """Join key of a keyword: up to three leading characters of its longest literal run.
+
+    Any text containing the keyword contains every literal run of it, so it also
+    holds this key among its n-grams.  Keywords with a backslash or without
+    literal characters get the empty key, which every text carries.
+    """
+    lowered = F.lower(F.regexp_replace(keyword, r"\+", " "))
+    runs = F.split(lowered, "[%_]")
+    longest = F.aggregate(runs, F.lit(""), lambda acc, r: F.when(F.length(r) > F.length(acc), r).otherwise(acc))
+    key = F.substring(longest, 1, 3)
+    return F.when(F.instr(keyword, "\\") > 0, F.lit("")).otherwise(key)
+
+
+def _text_grams(text: Column) -> Column:
+    """Distinct lower-case 1-, 2- and 3-grams of a text, plus the empty gram."""
+    lt = F.lower(text)
+    n = F.greatest(F.length(lt), F.lit(1))
+    grams = F.transform(
+        F.sequence(F.lit(1), n),
+        lambda i: F.array(F.substring(lt, i, 1), F.substring(lt, i, 2), F.substring(lt, i, 3)),
+    )
+    return F.array_distinct(F.concat(F.flatten(grams), F.array(F.lit(""))))
+
+
+def keyword_matches(keywords: DataFrame, texts: DataFrame, text_col: str, id_col: str) -> DataFrame:
+    """(keyword, id) for every text that contains the keyword.
+
+    Instead of testing every keyword against every text, texts are indexed by their
+    short n-grams and each keyword is equi-joined to the texts holding its key gram;
+    the exact LIKE test then runs only on those candidates.  Work follows the
+    candidate count, and AQE splits a skewed gram (e.g. a single common letter).
+    """
+    kw = keywords.select("keyword").distinct().withColumn("gram", _search_key(F.col("keyword")))
+    idx = texts.select(id_col, text_col, F.explode(_text_grams(F.col(text_col))).alias("gram"))
+    return (
+        kw.join(idx, "gram")
+        .filter(contains_keyword(F.col(text_col), F.col("keyword")))
+        .select("keyword", id_col)
+    )

@@ -13,20 +13,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FAR_FUTURE = F.lit("9999-12-31 23:59:59").cast("timestamp_ntz")
-GRACE = F.expr("INTERVAL 1 MINUTE")
+
+
+def far_future() -> Column:
+    """Stands for the end of a permanent ban."""
+    return F.lit("9999-12-31 23:59:59").cast("timestamp_ntz")
+
+
+def grace() -> Column:
+    """Premium lasts one minute past the end of the last period."""
+    return F.expr("INTERVAL 1 MINUTE")
 
 
 def ban_horizon(bans: DataFrame) -> DataFrame:
     """users_id, banned_until: the instant every current ban of the user has ended."""
     return bans.groupBy("users_id").agg(
-        F.max(F.coalesce(F.col("end_time"), FAR_FUTURE)).alias("banned_until")
+        F.max(F.coalesce(F.col("end_time"), far_future())).alias("banned_until")
     )
 
 
 def premium_horizon(subscriptions: DataFrame) -> DataFrame:
     """consumers_users_id, premium_until: latest period end plus the one-minute grace."""
-    return subscriptions.groupBy("consumers_users_id").agg((F.max("end_time") + GRACE).alias("premium_until"))
+    return subscriptions.groupBy("consumers_users_id").agg((F.max("end_time") + grace()).alias("premium_until"))
 
 
 def account_status(t) -> DataFrame:
@@ -49,12 +57,12 @@ def account_status(t) -> DataFrame:
     return users.join(bans, "user_id", "left").join(subs, "user_id", "left")
 
 
-def banned_at(at: Column, banned_until: Column = F.col("banned_until")) -> Column:
-    return F.coalesce(banned_until > at, F.lit(False))
+def banned_at(at: Column, banned_until: str = "banned_until") -> Column:
+    return F.coalesce(F.col(banned_until) > at, F.lit(False))
 
 
-def premium_at(at: Column, premium_until: Column = F.col("premium_until")) -> Column:
-    return F.coalesce(premium_until > at, F.lit(False))
+def premium_at(at: Column, premium_until: str = "premium_until") -> Column:
+    return F.coalesce(F.col(premium_until) > at, F.lit(False))
 
 
 def role_at(at: Column) -> Column:

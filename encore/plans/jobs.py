@@ -7,7 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import listening
+from encore.functions.status import user_roles as _user_roles
+from encore.operators import accounts, billing, catalog, comments, listening, logins, quality, traffic
+from encore.sources.requests import parse_request_log as _parse_request_log
 from encore.sources.tables import Tables, load_music_tables as _load
 
 
@@ -69,3 +71,123 @@ def late_play_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_play_events(spark: SparkSession, root: str) -> DataFrame:
     return listening.dedupe_play_events(_t(spark, root))
+
+
+def song_info(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.song_info(_t(spark, root))
+
+
+def artist_info(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.artist_info(_t(spark, root))
+
+
+def playlist_song_reach(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.playlist_song_reach(_t(spark, root))
+
+
+def search_songs(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.search_songs(_t(spark, root))
+
+
+def search_artists(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.search_artists(_t(spark, root))
+
+
+def search_playlists(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.search_playlists(_t(spark, root))
+
+
+def playlist_info(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.playlist_info(_t(spark, root))
+
+
+def active_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    return billing.active_subscriptions(_t(spark, root))
+
+
+def subscription_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return billing.subscription_revenue_by_month(_t(spark, root))
+
+
+def card_balance_audit(spark: SparkSession, root: str) -> DataFrame:
+    return billing.card_balance_audit(_t(spark, root))
+
+
+def premium_lapse_report(spark: SparkSession, root: str) -> DataFrame:
+    return billing.premium_lapse_report(_t(spark, root))
+
+
+def subscription_overlap_audit(spark: SparkSession, root: str) -> DataFrame:
+    return billing.subscription_overlap_audit(_t(spark, root))
+
+
+def song_root_comments(spark: SparkSession, root: str) -> DataFrame:
+    return comments.song_root_comments(_t(spark, root))
+
+
+def comment_info(spark: SparkSession, root: str) -> DataFrame:
+    return comments.comment_info(_t(spark, root))
+
+
+def comment_activity_by_song(spark: SparkSession, root: str) -> DataFrame:
+    return comments.comment_activity_by_song(_t(spark, root))
+
+
+def comment_thread_sizes(spark: SparkSession, root: str) -> DataFrame:
+    return comments.comment_thread_sizes(_t(spark, root))
+
+
+def user_roles(spark: SparkSession, root: str) -> DataFrame:
+    return _user_roles(_t(spark, root))
+
+
+def ban_history(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.ban_history(_t(spark, root))
+
+
+def account_identity_audit(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.account_identity_audit(_t(spark, root))
+
+
+def consumer_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.consumer_activity_summary(_t(spark, root))
+
+
+def check_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_keys(_t(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_foreign_keys(_t(spark, root))
+
+
+def parse_request_log(spark: SparkSession, root: str) -> DataFrame:
+    return _parse_request_log(_t(spark, root).requests)
+
+
+def quarantine_bad_requests(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.quarantine_bad_requests(_t(spark, root))[0]
+
+
+def authorize_requests(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.authorize_requests(_t(spark, root))
+
+
+def request_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.request_outcome_summary(_t(spark, root))
+
+
+def route_traffic_summary(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.route_traffic_summary(_t(spark, root))
+
+
+def rate_limit_audit(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.rate_limit_audit(_t(spark, root))
+
+
+def verify_logins(spark: SparkSession, root: str) -> DataFrame:
+    return logins.verify_logins(_t(spark, root)).select("request_id", "outcome", "user_id", "ip")
+
+
+def login_failure_audit(spark: SparkSession, root: str) -> DataFrame:
+    return logins.login_failure_audit(_t(spark, root))

@@ -53,9 +53,8 @@ def parse_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
     is_word = first.isin(*ROUTE_WORDS)
     n = F.size(segs)
     params = F.when(is_word, F.slice(segs, 2, F.greatest(n - 1, F.lit(0)))).otherwise(segs)
-    extra = F.when(is_word, n - 1).otherwise(n - 1)
     head = F.when(is_word, first).otherwise(F.lit("<>"))
-    route = F.concat(F.col("method"), F.lit(" /"), head, F.repeat(F.lit("/<>"), extra))
+    route = F.concat(F.col("method"), F.lit(" /"), head, F.repeat(F.lit("/<>"), n - 1))
     body = F.col("body")
     trimmed = F.trim(body)
     v = F.try_parse_json(body)
@@ -72,14 +71,14 @@ def parse_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
         ).otherwise(missing)
     return (
         df.withColumn("route", route)
-        .withColumn("_params", params)
-        .withColumn("arg1", F.get(F.col("_params"), 0))
-        .withColumn("arg2", F.get(F.col("_params"), 1))
+        .withColumn("params", params)
+        .withColumn("arg1", F.get(F.col("params"), 0))
+        .withColumn("arg2", F.get(F.col("params"), 1))
         .withColumn("_is_object", F.coalesce(is_object, F.lit(False)))
         .withColumn("json_ok", json_ok)
         .withColumn("body_v", F.when(F.col("_is_object"), v))
         .withColumn("missing_fields", missing)
-        .drop("_params", "_is_object")
+        .drop("_is_object")
     )
 
 
