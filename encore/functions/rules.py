@@ -124,9 +124,9 @@ def digits(s: Column, n: int) -> Column:
 
 def parse_date(s: Column) -> Column:
     """'YYYY-MM-DD' with unpadded month and day allowed; NULL unless a real calendar date."""
-    y = F.regexp_extract(s, DATE_RE, 1).cast("int")
-    m = F.regexp_extract(s, DATE_RE, 2).cast("int")
-    d = F.regexp_extract(s, DATE_RE, 3).cast("int")
+    y = F.regexp_extract(s, DATE_RE, 1).try_cast("int")
+    m = F.regexp_extract(s, DATE_RE, 2).try_cast("int")
+    d = F.regexp_extract(s, DATE_RE, 3).try_cast("int")
     parsed = F.try_to_timestamp(s, F.lit("yyyy-M-d")).cast("date")
     valid = s.rlike(DATE_RE) & (y >= 1) & (F.year(parsed) == y) & (F.month(parsed) == m) & (F.dayofmonth(parsed) == d)
     return F.when(_true(valid), parsed)
@@ -134,7 +134,7 @@ def parse_date(s: Column) -> Column:
 
 def parse_datetime(s: Column) -> Column:
     """'YYYY-MM-DDTHH:MM:SS' with unpadded fields allowed; NULL unless a real instant."""
-    parts = [F.regexp_extract(s, DATETIME_RE, i).cast("int") for i in range(1, 7)]
+    parts = [F.regexp_extract(s, DATETIME_RE, i).try_cast("int") for i in range(1, 7)]
     parsed = F.try_to_timestamp(s, F.lit("yyyy-M-d'T'H:m:s")).cast("timestamp_ntz")
     valid = (
         s.rlike(DATETIME_RE)
@@ -168,3 +168,26 @@ def path_number(s: Column) -> Column:
 def first_failure(rules: Sequence[tuple[str, Column]]) -> Column:
     """Name of the first rule whose column is false, NULL when all hold."""
     return F.coalesce(*[F.when(~_true(ok), F.lit(name)) for name, ok in rules])
+
+
+def vtype(x: Column) -> Column:
+    """JSON type of a VARIANT value (see ``jtype``)."""
+    return F.schema_of_variant(x)
+
+
+def vstring(x: Column) -> Column:
+    return F.when(vtype(x) == "STRING", F.try_variant_get(x, "$", "string"))
+
+
+def vinteger(x: Column) -> Column:
+    return F.when(_true(vtype(x).rlike(INT_TYPES)), F.try_variant_get(x, "$", "bigint"))
+
+
+def vboolean(x: Column) -> Column:
+    return F.when(vtype(x) == "BOOLEAN", F.try_variant_get(x, "$", "boolean"))
+
+
+def vint_array(x: Column) -> Column:
+    items = F.try_variant_get(x, "$", "array<variant>")
+    all_int = F.forall(items, lambda e: _true(F.schema_of_variant(e).rlike(INT_TYPES)))
+    return F.when(_true(all_int), F.try_variant_get(x, "$", "array<bigint>"))

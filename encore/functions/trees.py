@@ -11,17 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.session import checkpoint_root
+from encore.session import checkpoint_root, cut
 
 MAX_ROUNDS = 64
 
 
-def climb(nodes: DataFrame, label: str | None = None) -> DataFrame:
+def climb(nodes: DataFrame, label: str | None = None, labels: tuple[str, ...] = ()) -> DataFrame:
     """For each node (``id``, ``parent``) find its root and its depth below the root.
 
     Returns id, root (NULL when the chain reaches a missing id or never ends), depth
     and, when ``label`` names a column of ``nodes``, ``best``: the least label over
-    the node and all its ancestors.  Labels may be NULL and may be structs.
+    the node and all its ancestors.  Further ``labels`` get the same treatment in
+    columns named after them, in the same pass.  Labels may be NULL and structs.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
@@ -32,8 +33,10 @@ def climb(nodes: DataFrame, label: str | None = None) -> DataFrame:
         F.lit(0).alias("depth"),
         F.col("parent").alias("next"),
         lab.alias("best"),
+        *[F.col(x).alias(f"best_{i}") for i, x in enumerate(labels)],
         F.when(F.col("parent").isNull(), F.lit("root")).otherwise(F.lit("open")).alias("status"),
-    ).checkpoint()
+    ).transform(lambda d: cut(d, "climb"))
+    extra = [f"best_{i}" for i in range(len(labels))]
     for _ in range(MAX_ROUNDS):
         if state.filter(F.col("status") == "open").isEmpty():
             break
@@ -43,6 +46,7 @@ def climb(nodes: DataFrame, label: str | None = None) -> DataFrame:
             F.col("depth").alias("t_depth"),
             F.col("next").alias("t_next"),
             F.col("best").alias("t_best"),
+            *[F.col(x).alias(f"t_{x}") for x in extra],
             F.col("status").alias("t_status"),
         )
         opened = state.filter(F.col("status") == "open").join(tgt, F.col("next") == F.col("t_id"), "left")
@@ -53,12 +57,14 @@ def climb(nodes: DataFrame, label: str | None = None) -> DataFrame:
             F.when(found, F.col("depth") + 1 + F.col("t_depth")).otherwise(F.col("depth")).alias("depth"),
             F.when(found, F.col("t_next")).alias("next"),
             F.when(found, F.least("best", "t_best")).otherwise(F.col("best")).alias("best"),
+            *[F.when(found, F.least(x, f"t_{x}")).otherwise(F.col(x)).alias(x) for x in extra],
             F.when(found, F.col("t_status")).otherwise(F.lit("orphan")).alias("status"),
         )
-        state = state.filter(F.col("status") != "open").unionByName(moved).checkpoint()
+        state = state.filter(F.col("status") != "open").unionByName(moved).transform(lambda d: cut(d, "climb"))
     return state.select(
         "id",
         F.when(F.col("status") == "root", F.col("top")).alias("root"),
         F.when(F.col("status") == "root", F.col("depth")).alias("depth"),
         "best",
+        *[F.col(f"best_{i}").alias(x) for i, x in enumerate(labels)],
     )

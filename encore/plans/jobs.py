@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.functions.status import user_roles as _user_roles
-from encore.operators import accounts, billing, catalog, comments, listening, logins, quality, traffic
+from encore.operators import accounts, billing, catalog, comments, ingest, listening, logins, purchases, quality, traffic
 from encore.sources.requests import parse_request_log as _parse_request_log
 from encore.sources.tables import Tables, load_music_tables as _load
 
@@ -191,3 +191,76 @@ def verify_logins(spark: SparkSession, root: str) -> DataFrame:
 
 def login_failure_audit(spark: SparkSession, root: str) -> DataFrame:
     return logins.login_failure_audit(_t(spark, root))
+
+
+def register_consumers(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.register_consumers(_t(spark, root)).result
+
+
+def register_artists(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.register_artists(_t(spark, root)).result
+
+
+def add_publishers(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.add_publishers(_t(spark, root)).result
+
+
+def issue_cards(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.issue_cards(_t(spark, root)).result
+
+
+def add_songs(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.add_songs(_t(spark, root)).result
+
+
+def add_albums(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.add_albums(_t(spark, root)).result
+
+
+def add_playlists(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.add_playlists(_t(spark, root)).result
+
+
+def delete_playlists(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.delete_playlists(_t(spark, root)).result
+
+
+def record_plays(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.record_plays(_t(spark, root)).result
+
+
+def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    plays = ingest.record_plays(_t(spark, root)).result
+    return plays.filter("accepted").select("request_id", plays["stream_id"].alias("new_id"))
+
+
+def add_comments(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.add_comments(_t(spark, root)).result
+
+
+def add_replies(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.add_replies(_t(spark, root)).result
+
+
+def delete_comment_threads(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.delete_comment_threads(_t(spark, root)).result
+
+
+def apply_bans(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.apply_bans(_t(spark, root)).result
+
+
+def apply_unbans(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.apply_unbans(_t(spark, root)).result
+
+
+def subscription_periods(spark: SparkSession, root: str) -> DataFrame:
+    return purchases.subscription_periods(_t(spark, root))
+
+
+def allocate_card_payments(spark: SparkSession, root: str) -> DataFrame:
+    return purchases.allocate_card_payments(_t(spark, root))
+
+
+def settle_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    return purchases.settle_subscriptions(_t(spark, root)).result

@@ -5,14 +5,17 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "encore") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "encore", driver_memory: str = "8g"
+) -> SparkSession:
     """A session with the settings every job assumes: UTC, AQE with skew-join splitting, no UI."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -47,3 +50,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
+
+
+def cut(df: DataFrame, label: str = "cut") -> DataFrame:
+    """Materialise ``df`` as Parquet in a fresh folder below the checkpoint root and
+    read it back, so later steps of an iterative job start from a short plan.
+
+    The folder lives in the cluster's shared checkpoint location, so it survives the
+    loss of any executor.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
