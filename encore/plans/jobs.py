@@ -8,7 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.functions.status import user_roles as _user_roles
-from encore.operators import accounts, billing, catalog, comments, ingest, listening, logins, purchases, quality, traffic
+from encore.operators import accounts, billing, catalog, comments, ingest, listening, logins, purchases, quality, traffic, validation
+from encore.plans import batch, export
+from encore.session import scratch_path
+from encore.streaming import jobs as streaming
 from encore.sources.requests import parse_request_log as _parse_request_log
 from encore.sources.tables import Tables, load_music_tables as _load
 
@@ -264,3 +267,44 @@ def allocate_card_payments(spark: SparkSession, root: str) -> DataFrame:
 
 def settle_subscriptions(spark: SparkSession, root: str) -> DataFrame:
     return purchases.settle_subscriptions(_t(spark, root)).result
+
+
+def validate_request_fields(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_request_fields(_t(spark, root))
+
+
+def apply_request_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Rejections of the whole batch; the new table states are in the operator's result."""
+    return batch.apply_request_batch(_t(spark, root)).rejected
+
+
+def export_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Export every table as Parquet and the song and artist profiles as JSON lines
+    to a fresh folder below the checkpoint root, and report the round-trip counts."""
+    t = _t(spark, root)
+    base = scratch_path(spark, "export_tables")
+    names = ("publishers", "users", "songs", "albums", "playlists", "streams", "subscriptions", "prepaid_cards", "comments", "bans", "requests")
+    tables = {n: getattr(t, n) for n in names}
+    nested = {"song_info": catalog.song_info(t), "artist_info": catalog.artist_info(t)}
+    written = {}
+    for name, path in export.export_tables(tables, f"{base}/tables", "parquet").items():
+        written[name] = ("parquet", path, tables[name])
+    for name, path in export.export_tables(nested, f"{base}/results", "json").items():
+        written[name] = ("json", path, nested[name])
+    return export.export_report(spark, written)
+
+
+def ingest_play_events(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.ingest_play_events(spark, root)
+
+
+def daily_song_plays_stream(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.daily_song_plays_stream(spark, root)
+
+
+def top10_incremental(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.top10_incremental(spark, root)
+
+
+def rate_limit_audit_stream(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.rate_limit_audit_stream(spark, root)
