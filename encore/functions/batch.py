@@ -50,14 +50,19 @@ def serial_accept(cands: DataFrame, claims: str = "claims") -> DataFrame:
     so it is rejected.  With a single key per request one round settles all;
     each further round is only needed for chains across two or more keys.  Each
     round is a partially aggregated group-by and two joins; lineage is cut with a
-    reliable checkpoint.
+    table written to the shared checkpoint folder.  Requests whose keys no other
+    request claims are accepted before any round.
     """
     checkpoint_root(cands.sparkSession)
     base = cands.select("request_id", order_key().alias("ord"), F.array_distinct(F.col(claims)).alias("claims"))
     free = base.filter(F.size("claims") == 0).select("request_id")
-    pending = base.filter(F.size("claims") > 0).select(
-        "request_id", "ord", F.explode("claims").alias("claim")
-    ).transform(lambda d: cut(d, "serial"))
+    exploded = base.filter(F.size("claims") > 0).select("request_id", "ord", F.explode("claims").alias("claim"))
+    # Keys claimed by a single request conflict with nothing; only shared keys matter.
+    shared = exploded.groupBy("claim").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("claim")
+    contested = exploded.join(shared, "claim", "left_semi")
+    uncontested = exploded.select("request_id").distinct().join(contested.select("request_id"), "request_id", "left_anti")
+    free = free.unionByName(uncontested)
+    pending = contested.transform(lambda d: cut(d, "serial"))
     winners_all = [free]
     for _ in range(MAX_ROUNDS):
         if pending.isEmpty():

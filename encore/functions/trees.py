@@ -3,7 +3,7 @@
 Each round every unfinished node jumps to where its current target had got to,
 doubling the distance covered, so a chain of depth D finishes in about log2(D)
 joins instead of D.  Nothing is collected: every round is a distributed self-join,
-and lineage is cut by a reliable checkpoint in the shared checkpoint folder.
+and lineage is cut by a table written to the shared checkpoint folder.
 """
 
 from __future__ import annotations
