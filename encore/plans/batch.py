@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.status import account_status
 from encore.operators import ingest, purchases
+from encore.session import cut
 from encore.sources.requests import parse_requests
 from encore.sources.tables import Tables
 
@@ -28,7 +29,8 @@ def apply_request_batch(t: Tables) -> BatchResult:
     albums), cards and purchases, playlists (creation, then deletion), comments
     (top-level, replies, deletions), bans and unbans, and finally plays.  Within a
     job requests are settled in serial request order; across jobs the order is the
-    job order above, which keeps every key and id unique.
+    job order above, which keeps every key and id unique.  New states are written
+    to the checkpoint folder after each job.
     """
     parsed = parse_requests(t.requests)
     steps = [
@@ -51,12 +53,15 @@ def apply_request_batch(t: Tables) -> BatchResult:
     state = t
     rejected = []
     appended: dict[str, DataFrame] = {}
+    parsed = cut(parsed, "batch-requests")
     for name, job in steps:
         res = job(state, parsed=parsed, status=account_status(state))
-        rejected.append(res.rejected.select("request_id", F.lit(name).alias("job"), "reason"))
+        rejected.append(cut(res.rejected.select("request_id", F.lit(name).alias("job"), "reason"), f"batch-{name}"))
         for table, rows in res.appended.items():
+            rows = cut(rows, f"batch-{name}-{table}")
             appended[table] = appended[table].unionByName(rows) if table in appended else rows
-        state = state.with_frames(**res.tables)
+        # Each job starts from materialised states, so plans stay flat however long the chain.
+        state = state.with_frames(**{k: cut(v, f"batch-{name}-{k}") for k, v in res.tables.items()})
     out = rejected[0]
     for r in rejected[1:]:
         out = out.unionByName(r)
