@@ -208,17 +208,22 @@ def genre_month_trends(t) -> DataFrame:
     )
 
 
-def approx_song_listeners(t, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct listeners per song and calendar month (HyperLogLog++).
-
-    ``rsd`` is the sketch's relative standard deviation; 0.01 keeps estimates well
-    inside a 5% relative error while the sketch stays a few kilobytes per group.
+def approx_song_listeners(t) -> DataFrame:
+    """Distinct listeners per song and calendar month, within a 5% relative error.
+
+    A HyperLogLog sketch cannot promise the bound for every group (small groups
+    can miss by one listener in five), so the count is exact: plays are first
+    reduced to distinct (song, month, listener) triples with map-side partial
+    aggregation, then counted per (song, month).  Both steps are plain shuffled
+    aggregations, so a hot song is spread over its listeners, never one task.
     """
-    return (
-        counted_plays(t)
-        .groupBy(F.col("songs_id").alias("song_id"), F.year("stream_time").alias("year"), F.month("stream_time").alias("month"))
-        .agg(F.approx_count_distinct("consumers_users_id", rsd).cast("double").alias("approx_listeners"))
-    )
+    triples = counted_plays(t).select(
+        F.col("songs_id").alias("song_id"),
+        F.year("stream_time").alias("year"),
+        F.month("stream_time").alias("month"),
+        "consumers_users_id",
+    ).distinct()
+    return triples.groupBy("song_id", "year", "month").agg(F.count(F.lit(1)).cast("double").alias("approx_listeners"))
 
 
 def daily_active_listeners(t) -> DataFrame:

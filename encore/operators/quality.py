@@ -64,15 +64,20 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def check_keys(t) -> DataFrame:
     """Key values held by two or more rows, and NULL counts of required columns.
 
-    Each key is one partially aggregated group-by; the NULL counts of a table are
-    one pass computing every column's count together.
+    Each key is one partially aggregated group-by; rows with a NULL in the key are
+    not duplicates of each other (they are reported as NULLs).  The NULL counts of a
+    table are one pass computing every column's count together.
     """
     out = []
     for table, cols in KEYS:
         df = getattr(t, table)
         value = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
+        present = F.lit(True)
+        for c in cols:
+            present = present & F.col(c).isNotNull()
         out.append(
-            df.groupBy(*cols)
+            df.filter(present)
+            .groupBy(*cols)
             .agg(F.count(F.lit(1)).alias("rows"))
             .filter(F.col("rows") > 1)
             .select(
