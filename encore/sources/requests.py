@@ -36,8 +36,13 @@ TEXT_PARAMETER_ROUTES = ("GET /song/<>", "GET /artist/<>", "GET /playlist/<>", "
 
 
 def unique_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id; repeated rows are exact copies."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request_id.
+
+    Repeated rows are exact copies, so de-duplicating on all columns equals
+    de-duplicating on request_id, and a job's route filter (on method and path)
+    can then be pushed below the shuffle instead of running after it.
+    """
+    return requests.distinct()
 
 
 def parse_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
