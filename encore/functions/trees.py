@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from encore.session import checkpoint_root, cut
 
 MAX_ROUNDS = 64
+# Doubling steps planned between two materialisations of the state.
+JUMPS_PER_CUT = 2
 
 
 def climb(nodes: DataFrame, label: str | None = None, labels: tuple[str, ...] = ()) -> DataFrame:
@@ -37,30 +39,12 @@ def climb(nodes: DataFrame, label: str | None = None, labels: tuple[str, ...] =
         F.when(F.col("parent").isNull(), F.lit("root")).otherwise(F.lit("open")).alias("status"),
     ).transform(lambda d: cut(d, "climb"))
     extra = [f"best_{i}" for i in range(len(labels))]
-    for _ in range(MAX_ROUNDS):
+    for _ in range(MAX_ROUNDS // JUMPS_PER_CUT):
         if state.filter(F.col("status") == "open").isEmpty():
             break
-        tgt = state.select(
-            F.col("id").alias("t_id"),
-            F.col("top").alias("t_top"),
-            F.col("depth").alias("t_depth"),
-            F.col("next").alias("t_next"),
-            F.col("best").alias("t_best"),
-            *[F.col(x).alias(f"t_{x}") for x in extra],
-            F.col("status").alias("t_status"),
-        )
-        opened = state.filter(F.col("status") == "open").join(tgt, F.col("next") == F.col("t_id"), "left")
-        found = F.col("t_id").isNotNull()
-        moved = opened.select(
-            "id",
-            F.when(found, F.col("t_top")).otherwise(F.col("top")).alias("top"),
-            F.when(found, F.col("depth") + 1 + F.col("t_depth")).otherwise(F.col("depth")).alias("depth"),
-            F.when(found, F.col("t_next")).alias("next"),
-            F.when(found, F.least("best", "t_best")).otherwise(F.col("best")).alias("best"),
-            *[F.when(found, F.least(x, f"t_{x}")).otherwise(F.col(x)).alias(x) for x in extra],
-            F.when(found, F.col("t_status")).otherwise(F.lit("orphan")).alias("status"),
-        )
-        state = state.filter(F.col("status") != "open").unionByName(moved).transform(lambda d: cut(d, "climb"))
+        for _ in range(JUMPS_PER_CUT):
+            state = _jump(state, extra)
+        state = state.transform(lambda d: cut(d, "climb"))
     return state.select(
         "id",
         F.when(F.col("status") == "root", F.col("top")).alias("root"),
@@ -68,3 +52,28 @@ def climb(nodes: DataFrame, label: str | None = None, labels: tuple[str, ...] =
         "best",
         *[F.col(f"best_{i}").alias(x) for i, x in enumerate(labels)],
     )
+
+
+def _jump(state: DataFrame, extra: list[str]) -> DataFrame:
+    """One doubling step: every open node jumps to where its target had got to."""
+    tgt = state.select(
+        F.col("id").alias("t_id"),
+        F.col("top").alias("t_top"),
+        F.col("depth").alias("t_depth"),
+        F.col("next").alias("t_next"),
+        F.col("best").alias("t_best"),
+        *[F.col(x).alias(f"t_{x}") for x in extra],
+        F.col("status").alias("t_status"),
+    )
+    opened = state.filter(F.col("status") == "open").join(tgt, F.col("next") == F.col("t_id"), "left")
+    found = F.col("t_id").isNotNull()
+    moved = opened.select(
+        "id",
+        F.when(found, F.col("t_top")).otherwise(F.col("top")).alias("top"),
+        F.when(found, F.col("depth") + 1 + F.col("t_depth")).otherwise(F.col("depth")).alias("depth"),
+        F.when(found, F.col("t_next")).alias("next"),
+        F.when(found, F.least("best", "t_best")).otherwise(F.col("best")).alias("best"),
+        *[F.when(found, F.least(x, f"t_{x}")).otherwise(F.col(x)).alias(x) for x in extra],
+        F.when(found, F.col("t_status")).otherwise(F.lit("orphan")).alias("status"),
+    )
+    return state.filter(F.col("status") != "open").unionByName(moved)

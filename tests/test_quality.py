@@ -52,3 +52,26 @@ def test_approx_listeners_within_five_percent(spark, data_dir):
     assert joined.filter(F.col("exact").isNull() | F.col("approx_listeners").isNull()).count() == 0
     worst = joined.select(F.max(F.abs(F.col("approx_listeners") - F.col("exact")) / F.col("exact")).alias("e")).first().e
     assert worst <= 0.05
+
+
+def test_thread_sizes_match_brute_force(spark, data_dir):
+    from encore.operators import comments as C
+
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    rows = t.comments.select("id", "comments_id", "songs_id", "post_time").collect()
+    parent = {r.id: r.comments_id for r in rows}
+    info = {r.id: r for r in rows}
+    expected = {}
+    for r in rows:
+        node, depth, seen = r.id, 0, set()
+        while parent.get(node) is not None and node not in seen:
+            seen.add(node)
+            node, depth = parent[node], depth + 1
+        if node not in info or parent.get(node) is not None:
+            continue
+        cur = expected.setdefault(node, [info[node].songs_id, -1, 0, info[node].post_time])
+        cur[1] += 1
+        cur[2] = max(cur[2], depth)
+        cur[3] = max(cur[3], r.post_time)
+    got = {r.root_id: [r.song_id, r.replies, r.depth, r.last_post_time] for r in C.comment_thread_sizes(t).collect()}
+    assert got == expected
