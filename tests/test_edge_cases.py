@@ -189,3 +189,35 @@ def test_quarantine_reasons_and_quota(spark):
     burst = tables(spark, requests=[request(i, "2026-01-01 00:00:00", 1, "GET", "/api/top10") for i in range(1, 5)])
     audit = {(r.route, r.window_size, r.requests, r.excess) for r in traffic.rate_limit_audit(burst).collect()}
     assert audit == {("GET /top10", "second", 4, 1)}
+
+
+def test_bans_see_earlier_accepted_bans_and_unbans_end_active_ones(spark):
+    def ban(rid, at, target, end):
+        return request(rid, at, 9, "POST", "/api/ban", {"user_id": target, "reason": "spam", "end_time": end})
+
+    t = tables(
+        spark,
+        users=[consumer(1), consumer(2), admin(9), admin(8)],
+        bans=[(1, "old", ts("2025-01-01 00:00:00"), ts("2026-01-10 00:00:00"), False, 2, 9)],
+        requests=[
+            ban(1, "2026-01-01 00:00:00", 1, "2026-01-05T00:00:00"),
+            ban(2, "2026-01-03 00:00:00", 1, None),
+            ban(3, "2026-01-06 00:00:00", 1, None),
+            ban(4, "2026-01-06 00:00:01", 8, None),
+            ban(5, "2026-01-06 00:00:02", 2, "2026-1-20T0:00:00"),
+            request(6, "2026-01-04 00:00:00", 9, "PUT", "/api/unban/2"),
+            request(7, "2026-01-05 00:00:00", 9, "PUT", "/api/unban/2"),
+        ],
+    )
+    got = {r.request_id: (r.accepted, r.end_time) for r in ingest.apply_bans(t).result.collect()}
+    assert got == {
+        1: (True, ts("2026-01-05 00:00:00")),
+        2: (False, None),
+        3: (True, None),
+        4: (False, None),
+        5: (False, None),
+    }
+    res = ingest.apply_unbans(t)
+    assert {r.request_id: (r.applied, r.bans_ended) for r in res.result.collect()} == {6: (True, 1), 7: (True, 0)}
+    ended = res.tables["bans"].filter(F.col("id") == 1).first()
+    assert ended.end_time == ts("2026-01-04 00:00:00") and ended.manual_unban
