@@ -54,3 +54,14 @@ def test_top10_and_daily_counts_survive_restart(spark):
     counted = all_rows.dropDuplicates(["id"]).filter((F.col("songs_id") <= 14) & (F.col("consumers_users_id") <= 3))
     expected = counted.groupBy(F.col("songs_id").alias("song_id"), F.to_date("stream_time").alias("day")).count()
     assert_same_rows(daily.collect(), expected.collect(), "daily")
+
+
+def test_quota_stream_and_play_ingest_equal_batch(spark, data_dir):
+    from encore.functions.plays import counted_plays
+    from encore.operators.traffic import rate_limit_audit
+
+    root = f"{data_dir}/sf0.01"
+    t = Tables(spark, root)
+    assert_same_rows(streaming.rate_limit_audit_stream(spark, root).collect(), rate_limit_audit(t).collect(), "quota stream")
+    cols = ["id", "stream_time", "songs_id", "consumers_users_id", "received_at"]
+    assert_same_rows(streaming.ingest_play_events(spark, root).collect(), counted_plays(t).select(*cols).collect(), "plays")
