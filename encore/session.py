@@ -31,13 +31,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     Iterative jobs cut their lineage there and streaming jobs keep their offsets and
-    outputs below it.  A cluster names a shared folder; only when the setting is
-    absent (a laptop or a test) is a fresh local folder taken and recorded.
+    outputs below it.  Without the setting, a session on one machine takes a fresh local
+    folder; on a cluster that folder would not be shared, so the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="encore-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
