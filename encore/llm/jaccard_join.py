@@ -25,6 +25,8 @@ from encore.session import cut
 
 WORDS = 5
 PERCENT = 80
+#: Short lists that linked texts share, at least, as a part of their size; each text gives as many more lists.
+MET_PART = 10
 #: A shingle is common if so many texts hold it among COMMON_WINDOW shingles in a row; common ones count as long lists.
 COMMON_TEXTS = 3
 COMMON_WINDOW = 4_000_000
@@ -80,37 +82,45 @@ def _short_lists(cells):
     """Entries of the short lists: shingle and text.
 
     Texts that meet on a list within one chunk are tied by an entry pair of their own, so a list gets one
-    entry from each chunk, however many texts share the shingle.
+    entry from each chunk, however many texts share the shingle.  ``met`` counts the lists on which a text
+    has met another in its chunk; null marks an entry whose text has yet to meet one.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, sets in _sets(batch.column("text")):
                 lists, nodes = [], []
-                flat = np.concatenate(sets)
-                common = may_hold(cells.value, flat)
+                common = may_hold(cells.value, np.concatenate(sets))
                 at = 0
                 for own in sets:
                     late, at = common[at : at + len(own)], at + len(own)
                     if len(own):
-                        own_lists = np.concatenate([own[~late], own[late]])[: len(own) - _least_overlap(len(own)) + 1]
-                        lists.append(own_lists)
-                        nodes.append(np.full(len(own_lists), _node(own)[0]))
+                        short = len(own) - _least_overlap(len(own)) + -(-len(own) // MET_PART)
+                        lists.append(np.concatenate([own[~late], own[late]])[:short])
+                        nodes.append(np.full(len(lists[-1]), _node(own)[0]))
                 if not lists:
                     continue
                 lists, nodes = np.concatenate(lists), np.concatenate(nodes)
                 order = np.lexsort((nodes, lists))
                 lists, nodes = lists[order], nodes[order]
+                fresh = np.concatenate([[True], (lists[1:] != lists[:-1]) | (nodes[1:] != nodes[:-1])])
+                lists, nodes = lists[fresh], nodes[fresh]
                 first = np.flatnonzero(np.concatenate([[True], lists[1:] != lists[:-1]]))
-                leader = np.repeat(nodes[first], np.diff(np.concatenate([first, [len(lists)]])))
+                size = np.diff(np.concatenate([first, [len(lists)]]))
+                leader, shared = np.repeat(nodes[first], size), np.repeat(size > 1, size)
                 ties = np.unique(np.stack([nodes, leader], 1)[nodes != leader], axis=0)
                 pair = scramble(ties[:, 0].view(np.uint64) + scramble(ties[:, 1].copy().view(np.uint64)))
+                tied, met = np.unique(nodes[shared], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.concatenate([lists[first], pair, pair]).view(np.int64)),
-                        pa.array(np.concatenate([nodes[first], ties[:, 0], ties[:, 1]])),
+                        pa.array(np.concatenate([lists[first], pair, pair, tied.view(np.uint64)]).view(np.int64)),
+                        pa.array(np.concatenate([nodes[first], ties[:, 0], ties[:, 1], tied])),
+                        pa.array(
+                            np.concatenate([np.zeros(len(first) + 2 * len(ties), np.int64), met]),
+                            mask=np.concatenate([size == 1, np.zeros(2 * len(ties) + len(tied), bool)]),
+                        ),
                     ],
-                    names=["list", "node"],
+                    names=["list", "node", "met"],
                 )
 
     return run
@@ -207,23 +217,34 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = described.where("n is not null").drop("common")
     cells = broadcast_cells(described.where("common is not null"), "common")
 
-    lists = rows.select("text").mapInArrow(_short_lists(cells), "list bigint, node bigint")
-    first = lists.withColumn("leader", F.min("node").over(W.partitionBy("list"))).where("node <> leader")
-    candidates = cut(components(first.select(F.col("node").alias("a"), F.col("leader").alias("b"))), "candidates")
+    lists = rows.select("text").mapInArrow(_short_lists(cells), "list bigint, node bigint, met bigint")
+    around = W.partitionBy("list")
+    entries = lists.select("*", F.min("node").over(around).alias("leader"), F.max("node").over(around).alias("last"))
+    met = F.coalesce("met", (F.col("leader") != F.col("last")).cast("long"))
+    entries = entries.where("leader <> last or met > 0").groupBy("node", "leader").agg(F.sum(met).alias("met"))
+    entries = cut(entries, "entries")
+    candidates = cut(components(entries.select(F.col("node").alias("a"), F.col("leader").alias("b"))), "candidates")
 
     named = texts.where("n > 0").groupBy("node", "check", "n").agg(F.min("id").alias("least"))
-    wanted = named.join(candidates, "node").select("node", "n", "component", F.xxhash64("least").alias("place"))
-    place = rows.select(F.xxhash64("id").alias("place"), "text")
-    sets = place.mapInArrow(_sets_of(broadcast_cells(wanted, "place")), "node bigint, shingles binary")
-    blocks = wanted.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    dealt = (
-        sets.join(candidates, "node")
-        .dropDuplicates(["node"])
-        .join(blocks, "component")
+    # linked texts may differ in size, so the smaller one's number of lists counts
+    enough = F.ceil(F.ceil(F.col("n") * PERCENT / 100) / MET_PART)
+    wanted = (
+        named.join(entries.groupBy("node").agg(F.sum("met").alias("met")), "node")
+        .where(F.col("met") >= enough)
+        .join(candidates, "node")
+        .select("node", "n", "component", F.xxhash64("least").alias("place"))
+    )
+    wanted = cut(wanted, "wanted")
+    blocks = wanted.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count("*").alias("texts"))
+    tasks = (
+        wanted.join(blocks.where("texts > 1"), "component")
         .withColumn("own", F.pmod(F.hash("node"), "blocks"))
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .select(F.col("component").alias("group"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "shingles")
+        .select("node", F.col("component").alias("group"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
+    place = rows.select(F.xxhash64("id").alias("place"), "text")
+    sets = place.mapInArrow(_sets_of(broadcast_cells(wanted, "place")), "node bigint, shingles binary")
+    dealt = sets.join(tasks, "node")
     links = dealt.repartition("group", "i", "j").sortWithinPartitions("group", "i", "j").mapInPandas(_search_groups, "a bigint, b bigint")
     linked = components(links)
 
