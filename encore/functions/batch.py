@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from encore.session import checkpoint_root, cut
 
-MAX_ROUNDS = 10_000
-
 
 @dataclass
 class WriteResult:
@@ -64,9 +62,7 @@ def serial_accept(cands: DataFrame, claims: str = "claims") -> DataFrame:
     free = free.unionByName(uncontested)
     pending = contested.transform(lambda d: cut(d, "serial"))
     winners_all = [free]
-    for _ in range(MAX_ROUNDS):
-        if pending.isEmpty():
-            break
+    while not pending.isEmpty():  # the earliest pending request always wins
         first = pending.groupBy("claim").agg(F.min("ord").alias("m"))
         winners = (
             pending.join(first, "claim")

@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 MAX_TEXT = 512
 # Integer JSON values as VARIANT reports them.
 INT_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
-# Password: 8 or more characters with a digit, a lower-case letter, an upper-case
-# letter and a character that is no letter, digit or underscore (Unicode classes).
-PASSWORD_RE = r"(?U)^(?=.*\d)(?=.*[a-z])(?=.*[A-Z])(?=.*\W).{8,}$"
+# A password needs so many characters, and one of each of these kinds.
+MIN_PASSWORD = 8
+PASSWORD_KINDS = (r"\p{Nd}", r"\p{Ll}", r"\p{Lu}", r"[^\p{L}\p{Nd}_]")
 # E-mail address: ASCII local part, '@', a label, a dot, further labels.
-EMAIL_RE = r"^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\.[a-zA-Z0-9-.]+$"
+EMAIL_RE = r"^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\.[a-zA-Z0-9-.]+\z"
 # Calendar date with month and day possibly unpadded.
-DATE_RE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+DATE_RE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 # Date and time of day, 'YYYY-MM-DDTHH:MM:SS', fields possibly unpadded.
-DATETIME_RE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+DATETIME_RE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 # Largest valid id.
 MAX_ID = 9223372036854775807
 
@@ -110,7 +110,10 @@ def list_ok(arr: Column, lo: int, hi: int, distinct: bool = False) -> Column:
 
 
 def password_ok(s: Column) -> Column:
-    return _true(s.rlike(PASSWORD_RE))
+    ok = F.char_length(s) >= MIN_PASSWORD
+    for kind in PASSWORD_KINDS:
+        ok = ok & s.rlike(kind)
+    return _true(ok)
 
 
 def email_ok(s: Column) -> Column:
@@ -119,7 +122,7 @@ def email_ok(s: Column) -> Column:
 
 def digits(s: Column, n: int) -> Column:
     """Exactly ``n`` ASCII digits."""
-    return _true(s.rlike(f"^[0-9]{{{n}}}$"))
+    return _true(s.rlike(rf"^[0-9]{{{n}}}\z"))
 
 
 def parse_date(s: Column) -> Column:
@@ -156,13 +159,13 @@ def date_not_after(d: Column, at: Column) -> Column:
 
 def path_id(s: Column) -> Column:
     """A path segment as an id: ASCII digits only, 1 to 2^63-1; else NULL."""
-    n = F.when(_true(s.rlike("^[0-9]+$")), s.try_cast("bigint"))
+    n = F.when(_true(s.rlike(r"^[0-9]+\z")), s.try_cast("bigint"))
     return F.when(_true(n >= 1), n)
 
 
 def path_number(s: Column) -> Column:
     """A path segment read as a whole number in ASCII digits, else NULL."""
-    return F.when(_true(s.rlike("^[0-9]+$")), s.try_cast("bigint"))
+    return F.when(_true(s.rlike(r"^[0-9]+\z")), s.try_cast("bigint"))
 
 
 def first_failure(rules: Sequence[tuple[str, Column]]) -> Column:

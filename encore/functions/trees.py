@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from encore.session import checkpoint_root, cut
 
-MAX_ROUNDS = 64
 # Doubling steps planned between two materialisations of the state.
 JUMPS_PER_CUT = 2
 
@@ -32,23 +31,24 @@ def climb(nodes: DataFrame, label: str | None = None, labels: tuple[str, ...] =
     state = nodes.select(
         "id",
         F.col("id").alias("top"),
-        F.lit(0).alias("depth"),
+        F.lit(0).cast("long").alias("depth"),
         F.col("parent").alias("next"),
         lab.alias("best"),
         *[F.col(x).alias(f"best_{i}") for i, x in enumerate(labels)],
         F.when(F.col("parent").isNull(), F.lit("root")).otherwise(F.lit("open")).alias("status"),
     ).transform(lambda d: cut(d, "climb"))
     extra = [f"best_{i}" for i in range(len(labels))]
-    for _ in range(MAX_ROUNDS // JUMPS_PER_CUT):
-        if state.filter(F.col("status") == "open").isEmpty():
-            break
+    # Each step doubles the distance covered; what is still open after as many nodes as there are runs in a circle.
+    longest, covered = nodes.count(), 1
+    while covered <= 2 * longest and not state.filter(F.col("status") == "open").isEmpty():
+        covered <<= JUMPS_PER_CUT
         for _ in range(JUMPS_PER_CUT):
             state = _jump(state, extra)
         state = state.transform(lambda d: cut(d, "climb"))
     return state.select(
         "id",
         F.when(F.col("status") == "root", F.col("top")).alias("root"),
-        F.when(F.col("status") == "root", F.col("depth")).alias("depth"),
+        F.when(F.col("status") == "root", F.col("depth")).cast("int").alias("depth"),
         "best",
         *[F.col(f"best_{i}").alias(x) for i, x in enumerate(labels)],
     )

@@ -659,13 +659,10 @@ def delete_comment_threads(t, parsed=None, status=None) -> WriteResult:
     """Apply comment deletions (DELETE /comment/<id>): each removes the comment and
     every reply below it, whoever wrote them.
 
-    A request is accepted when its comment was not already removed by an earlier
-    accepted request, i.e. no earlier accepted request targets the comment or one
-    of its ancestors.  Rounds settle this: labelling each comment with the
-    earliest pending request at or above it (pointer doubling over parent ids),
-    a request whose own comment carries its label is the earliest claim on that
-    subtree and is accepted unless an accepted request already covers it.  The
-    deleted rows are then each comment's earliest accepted covering request.
+    A request is accepted exactly when it is the earliest valid request at or above
+    its comment: whatever could have removed the comment before it is itself at or
+    above it.  So one climb over the parent ids, carrying the earliest request, gives
+    both the accepted requests and the request that deletes each comment.
     """
     reqs = _requests(t, "DELETE /comment/<>", parsed, status).withColumn("comment_id", R.path_number(F.col("arg1")))
     stored = t.comments.select(F.col("id").alias("comment_id"), F.col("consumers_users_id").alias("_author"))
@@ -678,28 +675,10 @@ def delete_comment_threads(t, parsed=None, status=None) -> WriteResult:
     judged = reqs.withColumn("reason", R.first_failure(rules))
     cands = judged.filter(F.col("reason").isNull()).select("request_id", "comment_id", F.struct("requested_at", "request_id").alias("ord"))
     edges = t.comments.select("id", F.col("comments_id").alias("parent"))
-    accepted = cands.filter(F.lit(False))
-    pending = cands
-    deleted = None
-    for _ in range(10_000):
-        done = pending.isEmpty()
-        labels = pending.groupBy(F.col("comment_id").alias("id")).agg(F.min("ord").alias("pend"))
-        acc_labels = accepted.groupBy(F.col("comment_id").alias("id")).agg(F.min("ord").alias("acc"))
-        lab = edges.join(labels, "id", "left").join(acc_labels, "id", "left")
-        mins = climb(lab, labels=("pend", "acc")).select(
-            F.col("id").alias("comment_id"), F.col("pend").alias("pend_best"), F.col("acc").alias("acc_best")
-        )
-        if done:
-            deleted = mins.filter(F.col("acc_best").isNotNull()).select(
-                F.col("acc_best.request_id").alias("request_id"), "comment_id"
-            )
-            break
-        scored = pending.join(mins, "comment_id")
-        covered = F.coalesce(F.col("acc_best") < F.col("ord"), F.lit(False))
-        losers = scored.filter(covered).select("request_id")
-        winners = scored.filter(~covered & (F.col("pend_best") == F.col("ord"))).select("request_id", "comment_id", "ord")
-        accepted = accepted.unionByName(winners).transform(lambda d: cut(d, "rounds"))
-        pending = pending.join(losers, "request_id", "left_anti").join(winners, "request_id", "left_anti").transform(lambda d: cut(d, "rounds"))
+    labels = cands.groupBy(F.col("comment_id").alias("id")).agg(F.min("ord").alias("first"))
+    first = climb(edges.join(labels, "id", "left"), "first").filter(F.col("best").isNotNull())
+    deleted = cut(first.select(F.col("best.request_id").alias("request_id"), F.col("id").alias("comment_id")), "deleted")
+    accepted = cands.join(deleted, ["request_id", "comment_id"], "left_semi")
     won = accepted.select("request_id", F.lit(True).alias("_won"))
     final = judged.join(won, "request_id", "left").withColumn(
         "reason", F.when(F.col("reason").isNull() & F.col("_won").isNull(), F.lit("already_deleted")).otherwise(F.col("reason"))
@@ -751,9 +730,7 @@ def apply_bans(t, parsed=None, status=None) -> WriteResult:
     until = F.when(F.col("_permanent"), far_future()).otherwise(F.col("_end"))
     pending = judged.filter(F.col("reason").isNull()).select("request_id", "user_id", "requested_at", F.struct("requested_at", "request_id").alias("ord"), until.alias("_until"))
     accepted = pending.filter(F.lit(False))
-    for _ in range(10_000):
-        if pending.isEmpty():
-            break
+    while not pending.isEmpty():  # each round accepts the earliest request for every target left
         first = pending.groupBy("user_id").agg(F.min("ord").alias("_m"))
         winners = pending.join(first, "user_id").filter(F.col("ord") == F.col("_m")).drop("_m").transform(lambda d: cut(d, "rounds"))
         horizon = winners.groupBy("user_id").agg(F.max("_until").alias("_h"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.plays import counted_plays, distinct_plays
+from encore.operators.accounts import strip_space
 
 AS_OF = "2026-01-01 00:00:00"
 
@@ -190,7 +191,7 @@ def artist_play_counts(t) -> DataFrame:
 
 def normalised_genre(c: F.Column) -> F.Column:
     """Genre spelling folded: surrounding white space removed, lower-cased."""
-    return F.lower(F.trim(c))
+    return F.lower(strip_space(c))
 
 
 def genre_month_trends(t) -> DataFrame:

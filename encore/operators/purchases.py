@@ -25,11 +25,7 @@ from encore.sources.requests import parse_requests
 # Premium periods: name -> (months, price).
 PERIODS = {"month": (1, 7), "quarter": (3, 21), "semester": (6, 42)}
 MAX_CARDS = 10_000
-ALLOCATION_SCHEMA = (
-    "card_id bigint, request_id bigint, credit decimal(12,2), price decimal(12,2), "
-    "amount_used decimal(12,2), shortfall decimal(12,2), ok boolean"
-)
-
+ALLOCATION_SCHEMA = "request_id bigint, card_id bigint, amount_used decimal(12,2)"
 
 
 def _v() -> F.Column:
@@ -92,7 +88,7 @@ def chain_periods(purchases: DataFrame, subscriptions: DataFrame) -> DataFrame:
     p = purchases.select("request_id", "requested_at", "consumer_id", "months", "price").join(prev, "consumer_id", "left")
     order = Window.partitionBy("consumer_id").orderBy("requested_at", "request_id")
     p = p.withColumn("_start", (F.row_number().over(order) == 1).cast("int")).transform(lambda d: cut(d, "rounds"))
-    for _ in range(10_000):
+    while True:  # every turn but the last marks at least one more restart
         seg_no = F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)) - 1
         p = p.withColumn("seg_no", seg_no).withColumn("seg", F.col("seg_no"))
         p = _chain_once(p).transform(lambda d: cut(d, "rounds"))
@@ -162,49 +158,45 @@ def allocate_card_payments(t, parsed=None, status=None) -> DataFrame:
 def settle_subscriptions(t, parsed=None, status=None) -> WriteResult:
     """Settle every purchase of the log in order, carrying card credit between requests.
 
-    Requests that share no card are independent, so the work runs in rounds: a
-    pending request that is the earliest pending user of each of its cards is
-    settled against the current balances (accepted when fully covered), balances
-    of the cards it drew on are lowered, and the next round starts.  Without
-    shared cards there is a single round.  Periods are then chained over the
-    accepted requests only.
+    Credit only falls, so in each round a pending purchase is refused as soon as its
+    cards together hold less than its price.  Of the others, one is accepted when the
+    cards that it is first in line for, taken from its lowest card id without a gap,
+    cover the price; empty cards hold nobody up.  The earliest pending purchase is
+    first in line everywhere, so each round settles at least one.  Periods are then
+    chained over the accepted requests only.
     """
     checkpoint_root(t.spark)
     reqs = purchase_requests(t, parsed, status)
     reqs, cards = _with_cards(reqs, t.prepaid_cards)
-    reqs = reqs.withColumn("reason", F.coalesce("purchase_reason", "card_reason"))
-    cands = reqs.filter(F.col("reason").isNull()).select("request_id", "requested_at", "price", F.struct("requested_at", "request_id").alias("ord"))
-    pending = cards.join(cands, "request_id").select("request_id", "ord", "price", "card_id").transform(lambda d: cut(d, "rounds"))
-    balance = cards.select("card_id", "credit").distinct().transform(lambda d: cut(d, "rounds"))
+    reqs = cut(reqs.withColumn("reason", F.coalesce("purchase_reason", "card_reason")), "purchases")
+    cands = reqs.filter(F.col("reason").isNull()).select("request_id", "price", F.struct("requested_at", "request_id").alias("ord"))
+    pending = cut(cards.join(cands, "request_id").select("request_id", "ord", "price", "card_id"), "rounds")
+    balance = cut(cards.select("card_id", "credit").distinct(), "rounds")
     paid_parts = []
-    for _ in range(10_000):
-        if pending.isEmpty():
-            break
-        first = pending.groupBy("card_id").agg(F.min("ord").alias("_m"))
-        ready = (
-            pending.join(first, "card_id")
-            .groupBy("request_id")
-            .agg(F.min((F.col("ord") == F.col("_m")).cast("int")).alias("_r"))
-            .filter(F.col("_r") == 1)
-            .select("request_id")
-        )
-        batch = pending.join(ready, "request_id", "left_semi").join(balance, "card_id")
-        alloc = _allocate(batch.select("request_id", "card_id", "credit"), batch.select("request_id", "price").distinct())
-        alloc = alloc.withColumn("ok", F.col("shortfall") == 0).transform(lambda d: cut(d, "rounds"))
-        paid_parts.append(alloc)
-        spent = alloc.filter("ok").groupBy("card_id").agg(F.sum("amount_used").alias("_spent"))
-        balance = (
-            balance.join(spent, "card_id", "left")
-            .select("card_id", (F.col("credit") - F.coalesce("_spent", F.lit(0))).cast("decimal(12,2)").alias("credit"))
-            .transform(lambda d: cut(d, "rounds"))
-        )
-        pending = pending.join(ready, "request_id", "left_anti").transform(lambda d: cut(d, "rounds"))
+    own = Window.partitionBy("request_id")
+    upto = own.orderBy("card_id").rowsBetween(Window.unboundedPreceding, 0)
+    before = own.orderBy("card_id").rowsBetween(Window.unboundedPreceding, -1)
+    while not pending.isEmpty():
+        held = pending.join(balance, "card_id").withColumn("_total", F.sum("credit").over(own)).filter(F.col("_total") >= F.col("price"))
+        held = cut(held, "rounds")
+        first = held.groupBy("card_id").agg(F.min("ord").alias("_first"))
+        blocked = (F.col("credit") > 0) & (F.col("ord") != F.col("_first"))
+        lined = held.join(first, "card_id").withColumn("_blocked", F.max(blocked).over(upto))
+        lined = lined.withColumn("_usable", F.when(F.col("_blocked"), 0).otherwise(F.col("credit")))
+        lined = lined.withColumn("_before", F.coalesce(F.sum("_usable").over(before), F.lit(0))).withColumn("_covered", F.sum("_usable").over(own))
+        used = F.least("_usable", F.greatest(F.col("price") - F.col("_before"), F.lit(0))).cast("decimal(12,2)")
+        paid = cut(lined.filter(F.col("_covered") >= F.col("price")).select("request_id", "card_id", used.alias("amount_used")), "rounds")
+        paid_parts.append(paid)
+        spent = paid.groupBy("card_id").agg(F.sum("amount_used").alias("_spent"))
+        left = (F.col("credit") - F.coalesce("_spent", F.lit(0))).cast("decimal(12,2)")
+        balance = cut(balance.join(spent, "card_id", "left").select("card_id", left.alias("credit")), "rounds")
+        pending = cut(held.join(paid.select("request_id").distinct(), "request_id", "left_anti").select(pending.columns), "rounds")
     settled = t.spark.createDataFrame([], ALLOCATION_SCHEMA)
     for part in paid_parts:
         settled = settled.unionByName(part)
-    outcome = settled.groupBy("request_id").agg(F.min(F.col("ok").cast("int")).alias("_ok"))
+    outcome = settled.select("request_id", F.lit(1).alias("_ok")).distinct()
     judged = reqs.join(outcome, "request_id", "left").withColumn(
-        "reason", F.when(F.col("reason").isNull() & (F.col("_ok") == 0), F.lit("insufficient_credit")).otherwise(F.col("reason"))
+        "reason", F.when(F.col("reason").isNull() & F.col("_ok").isNull(), F.lit("insufficient_credit")).otherwise(F.col("reason"))
     ).withColumn("accepted", F.col("reason").isNull())
     accepted = judged.filter("accepted").select("request_id", "requested_at", "consumer_id", "months", "price")
     periods = chain_periods(accepted, t.subscriptions)
@@ -220,7 +212,7 @@ def settle_subscriptions(t, parsed=None, status=None) -> WriteResult:
     new_subs = periods.select(
         F.col("subscription_id").alias("id"), "start_time", "end_time", "price", F.col("consumer_id").alias("consumers_users_id")
     )
-    payments = settled.filter("ok").join(periods.select("request_id", "subscription_id", "requested_at"), "request_id")
+    payments = settled.join(periods.select("request_id", "subscription_id", "requested_at"), "request_id")
     payments = assign_ids(
         payments.withColumn("_tie", F.struct("request_id", "card_id")), 0, "payment_id", tie_col="_tie"
     ).select(

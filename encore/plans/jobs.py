@@ -308,3 +308,9 @@ def top10_incremental(spark: SparkSession, root: str) -> DataFrame:
 
 def rate_limit_audit_stream(spark: SparkSession, root: str) -> DataFrame:
     return streaming.rate_limit_audit_stream(spark, root)
+
+
+def register_admins(spark: SparkSession, root: str) -> DataFrame:
+    """Administrator accounts for the staff tool's sign-up requests (table ``admin_signups``)."""
+    signups = spark.read.parquet(f"{root}/admin_signups.parquet").dropDuplicates(["id"]).withColumnRenamed("id", "request_id")
+    return ingest.register_admins(_t(spark, root), signups).result

@@ -61,10 +61,13 @@ def parse_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
     head = F.when(is_word, first).otherwise(F.lit("<>"))
     route = F.concat(F.col("method"), F.lit(" /"), head, F.repeat(F.lit("/<>"), n - 1))
     body = F.col("body")
-    trimmed = F.trim(body)
-    v = F.try_parse_json(body)
+    trimmed = F.trim(body, F.lit(" \t\r\n"))
+    v = F.try_parse_json(trimmed)
+    # The parser stops after the first value; as a list, text that follows it shows.
+    listed = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
+    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
     is_object = (
-        trimmed.startswith("{") & trimmed.endswith("}") & F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+        trimmed.startswith("{") & trimmed.endswith("}") & F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)) & alone
     )
     json_ok = body.isNull() | is_object
     keys = F.json_object_keys(body)

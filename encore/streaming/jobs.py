@@ -27,11 +27,13 @@ from encore.sources.tables import SCHEMAS, read_table
 
 
 def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A table's Parquet files below ``root`` as a stream with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """A table below ``root``, one file or a folder of part files, as a stream with the declared schema."""
+    files = f"{root.rstrip('/')}/{name}*.parquet"
+    spark.read.schema(SCHEMAS[name]).parquet(files)  # a stream from a missing path would just be empty
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(files)
 
 
 @dataclass
