@@ -28,7 +28,7 @@ CODES = 64
 SKIP = 255
 #: Letters of a subsequence lie so far apart; each letter left out in between costs DECAY.
 STEPS = ((1, 1), (1, 2), (2, 1), (2, 2), (1, 3), (3, 1))
-DECAY = 0.6
+DECAY = 0.8
 LANDMARKS = 256
 TURNS = 4
 #: A word can be an insult if clean texts hold it less than this share as often as toxic ones.
@@ -158,13 +158,30 @@ class _Words:
     def __init__(self, texts: list[str]):
         codes, starts, owner = code_words(texts)
         ends = np.concatenate([starts[1:], [len(codes)]])
-        raw, number, self.of_text = codes.tobytes(), {}, []
+        raw, number = codes.tobytes(), {}
         ids = np.array([number.setdefault(raw[a:b], len(number)) for a, b in zip(starts.tolist(), ends.tolist())], np.int64)
         pairs = np.unique(np.stack([owner, ids], 1), axis=0) if len(ids) else np.zeros((0, 2), np.int64)
         self.text, self.word = pairs.T
-        self.codes = np.frombuffer(b"".join(number), np.uint8)
-        self.starts = np.concatenate([[0], np.cumsum([len(w) for w in number])[:-1]]).astype(np.int64)
-        self.sizes = np.diff(np.concatenate([self.starts, [len(self.codes)]]))
+        self.coded = _CodedWords(list(number))
+
+
+class _CodedWords:
+    """Words one after another, each with the 0 before it."""
+
+    def __init__(self, words: list[bytes]):
+        self.words = words
+        self.codes = np.frombuffer(b"".join(words), np.uint8)
+        self.sizes = np.array([len(w) for w in words], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def altered(self, wanted: np.ndarray, random: np.random.Generator) -> _CodedWords:
+        """Copies with a letter put in."""
+        out = []
+        for w in wanted.tolist():
+            word = self.words[w]
+            at = int(random.integers(2, max(3, len(word))))
+            out.append(word[:at] + bytes([int(random.integers(1, 27))]) + word[at:])
+        return _CodedWords(out)
 
     def features(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Word (by place in ``wanted``), subsequence and value."""
@@ -181,6 +198,20 @@ class _Words:
         return rows, np.concatenate(which), np.concatenate(values) / np.sqrt(self.sizes[wanted])[rows]
 
 
+def _kernel(words: _CodedWords, wanted: np.ndarray, known: np.ndarray, landmark: np.ndarray) -> np.ndarray:
+    """Kernel of words with landmarks, whose subsequences are ``known``."""
+    out = [np.zeros((0, len(landmark)))]
+    for a in range(0, len(wanted), 2000):
+        some = wanted[a : a + 2000]
+        rows, which, values = words.features(some)
+        column = np.minimum(np.searchsorted(known, which), len(known) - 1)
+        held = known[column] == which
+        own = np.zeros((len(some), len(known)))
+        np.add.at(own, (rows[held], column[held]), values[held])
+        out.append(own @ landmark.T)
+    return np.concatenate(out)
+
+
 def fit(texts: list[str], toxic: np.ndarray, seed: int = 11) -> Model:
     """Train on whole texts and their labels.  Without texts of both labels, every text scores by the share of toxic ones."""
     empty = Model(np.zeros(CODES**3, np.float32), 0.0, np.zeros(4))
@@ -189,8 +220,8 @@ def fit(texts: list[str], toxic: np.ndarray, seed: int = 11) -> Model:
     if len(set(toxic.tolist())) < 2:
         return empty
     words, random = _Words(texts), np.random.default_rng(seed)
-    is_toxic = toxic[words.text] == 1
-    held = [np.bincount(words.word[is_toxic == k], minlength=len(words.starts)) for k in (False, True)]
+    coded, is_toxic = words.coded, toxic[words.text] == 1
+    held = [np.bincount(words.word[is_toxic == k], minlength=len(coded.starts)) for k in (False, True)]
     due = held[0] * toxic.sum() / (toxic == 0).sum()
     # to begin with, a word is as suspect as toxic texts hold it more often than clean ones
     score = (held[1] - due) / np.sqrt(due + 1)
@@ -201,7 +232,10 @@ def fit(texts: list[str], toxic: np.ndarray, seed: int = 11) -> Model:
         value = np.where(suspect, score, -np.inf)[words.word]
         rank = np.lexsort((-value, words.text))
         place = np.arange(len(rank)) - np.searchsorted(words.text[rank], words.text[rank])
-        best = rank[(place < WITNESSES) & is_toxic[rank] & np.isfinite(value[rank])]
+        top = np.full(len(texts), -np.inf)
+        np.maximum.at(top, words.text, value)
+        near = value >= np.where(top > 0, top / 2, top)[words.text]
+        best = rank[(place < WITNESSES) & is_toxic[rank] & np.isfinite(value[rank]) & near[rank]]
         good, chosen_by = np.unique(words.word[best], return_counts=True)
         hard = clean[np.argsort(-score[clean])[: 2 * len(good)]]
         bad = np.union1d(hard, random.choice(clean, min(len(clean), 4 * len(good) + 500), replace=False))
@@ -209,27 +243,22 @@ def fit(texts: list[str], toxic: np.ndarray, seed: int = 11) -> Model:
             return empty
         usual = good[np.argsort(-chosen_by, kind="stable")[: LANDMARKS // 2]]
         marks = np.concatenate([usual, random.choice(bad, min(len(bad), LANDMARKS // 2), replace=False)])
-        rows, which, values = words.features(marks)
+        rows, which, values = coded.features(marks)
         known, column = np.unique(which, return_inverse=True)
         landmark = np.zeros((len(marks), len(known)))
         np.add.at(landmark, (rows, column), values)
-        chosen = np.concatenate([good, bad])
-        kernel = np.zeros((len(chosen), len(marks)))
-        for a in range(0, len(chosen), 2000):
-            rows, which, values = words.features(chosen[a : a + 2000])
-            column = np.minimum(np.searchsorted(known, which), len(known) - 1)
-            held = known[column] == which
-            own = np.zeros((len(chosen[a : a + 2000]), len(known)))
-            np.add.at(own, (rows[held], column[held]), values[held])
-            kernel[a : a + 2000] = own @ landmark.T
+        # insults count with a letter put in, too
+        kernel = np.concatenate(
+            [_kernel(w, which, known, landmark) for w, which in ((coded, good), (coded.altered(good, random), np.arange(len(good))), (coded, bad))]
+        )
         among, axes = np.linalg.eigh(landmark @ landmark.T)
         root = axes[:, among > 1e-6 * among.max()] / np.sqrt(among[among > 1e-6 * among.max()])
-        x = np.concatenate([kernel @ root, np.ones((len(chosen), 1))], 1)
-        w = _fit_margin(x, np.repeat([1.0, -1.0], [len(good), len(bad)]), np.concatenate([chosen_by, np.ones(len(bad))]))
+        x = np.concatenate([kernel @ root, np.ones((len(kernel), 1))], 1)
+        w = _fit_margin(x, np.repeat([1.0, -1.0], [2 * len(good), len(bad)]), np.concatenate([chosen_by, chosen_by, np.ones(len(bad))]))
         table = np.zeros(CODES**3, np.float32)
         table[known] = (root @ w[:-1]) @ landmark
         bias = float(w[-1])
-        score = _per_word(words.codes, words.starts, table) + bias
+        score = _per_word(coded.codes, coded.starts, table) + bias
     model = Model(table, bias, np.zeros(4))
     model.pool = _fit_chance(model.describe(texts), toxic.astype(float))
     return model

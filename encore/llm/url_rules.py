@@ -67,7 +67,8 @@ def _sweep(default: str):
                     found.append(max(fits) if fits else (0, default, None))
             here = rows[rows["rule"].isna()]
             best = [f for f in found if f]
-            yield here[["id", "host", "path"]].assign(rule=[f[2] for f in best], verdict=[f[1] for f in best])
+            if best:
+                yield here[["id", "host", "path"]].assign(rule=[f[2] for f in best], verdict=[f[1] for f in best])
 
     return run
 

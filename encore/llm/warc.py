@@ -100,6 +100,8 @@ def _candidates(folder: str):
                             block = data[start:stop] if stop <= len(data) else file.read_at(int(length), low + start)
                             found.append([low + at, low + stop + 4, *_content(fields, block)])
                         at = data.find(VERSION, at + 1)
+                if not found:
+                    continue
                 # where the chain from each candidate leaves this range
                 leaves: dict[int, int] = {}
                 for row in reversed(found):
@@ -132,7 +134,8 @@ def _on_chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 key, due = (file, part), entered
             keep.append(at == due)
             due = after if at == due else due
-        yield rows[keep].drop(columns=["entered"])
+        if any(keep):
+            yield rows[keep].drop(columns=["entered"])
 
 
 def read_warc(archives: DataFrame, folder: str) -> DataFrame:
