@@ -18,9 +18,9 @@ from encore.llm.links import components
 from encore.session import cut
 
 COSINE = 0.93
-TABLES = 8
+TABLES = 12
 #: Hashes in the name of a bucket; with each, 2 * d times as many buckets.
-HASHES = 3
+HASHES = 4
 SEED = 5
 #: Vectors of a bucket that are compared at once; larger buckets are compared in pairs of blocks.
 BLOCK = 2048
