@@ -13,7 +13,7 @@ scores any text in one pass.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,6 +56,19 @@ def _letter_codes() -> np.ndarray:
 LETTER_CODES = _letter_codes()
 
 
+def runs(texts: Iterable[str]) -> Iterator[list[str]]:
+    """Texts in runs of about CHUNK characters."""
+    run, size = [], 0
+    for text in texts:
+        run.append(text)
+        size += len(text)
+        if size > CHUNK:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
 def code_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Letters of all texts with a 0 before each word, where each word's 0 is, and the text of each word.
 
@@ -156,12 +169,15 @@ class _Words:
     """Distinct words of the training texts, with their subsequences."""
 
     def __init__(self, texts: list[str]):
-        codes, starts, owner = code_words(texts)
-        ends = np.concatenate([starts[1:], [len(codes)]])
-        raw, number = codes.tobytes(), {}
-        ids = np.array([number.setdefault(raw[a:b], len(number)) for a, b in zip(starts.tolist(), ends.tolist())], np.int64)
-        pairs = np.unique(np.stack([owner, ids], 1), axis=0) if len(ids) else np.zeros((0, 2), np.int64)
-        self.text, self.word = pairs.T
+        number: dict[bytes, int] = {}
+        pairs, first = [np.zeros((0, 2), np.int64)], 0
+        for run in runs(texts):
+            codes, starts, owner = code_words(run)
+            raw, ends = codes.tobytes(), [*starts[1:].tolist(), len(codes)]
+            ids = np.array([number.setdefault(raw[a:b], len(number)) for a, b in zip(starts.tolist(), ends)], np.int64)
+            pairs.append(np.unique(np.stack([first + owner, ids], 1), axis=0))
+            first += len(run)
+        self.text, self.word = np.concatenate(pairs).T
         self.coded = _CodedWords(list(number))
 
 
@@ -260,7 +276,7 @@ def fit(texts: list[str], toxic: np.ndarray, seed: int = 11) -> Model:
         bias = float(w[-1])
         score = _per_word(coded.codes, coded.starts, table) + bias
     model = Model(table, bias, np.zeros(4))
-    model.pool = _fit_chance(model.describe(texts), toxic.astype(float))
+    model.pool = _fit_chance(np.concatenate([model.describe(run) for run in runs(texts)]), toxic.astype(float))
     return model
 
 
@@ -287,16 +303,7 @@ def score_texts(docs: DataFrame, model: Model, text_col: str = "text") -> DataFr
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        out, run, size = [], [], 0
-        for text in texts.fillna(""):
-            run.append(text)
-            size += len(text)
-            if size > CHUNK:
-                out.append(sent.value.score(run))
-                run, size = [], 0
-        if run:
-            out.append(sent.value.score(run))
-        return pd.Series(np.concatenate(out) if out else np.zeros(0))
+        return pd.Series(np.concatenate([np.zeros(0), *(sent.value.score(run) for run in runs(texts.fillna("")))]))
 
     return docs.withColumn("_score", score(text_col))
 
