@@ -4,7 +4,9 @@ A text that is similar enough to another occurs on at least T of the inverted li
 text's shingles.  So it occurs on one of the shortest lists, whichever T - 1 lists are set
 aside; only those short lists are merged, and what they yield is probed for in the long
 ones.  Across the cluster, short lists tell which texts may be linked at all and deal these
-out into groups; each group is then searched with its own inverted lists.
+out into groups.  Groups too large for one task, which shared passages chain together, are
+dealt out again by themselves, where those passages stand out as common.  Each group is then
+searched with its own inverted lists.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
@@ -27,11 +29,15 @@ WORDS = 5
 PERCENT = 80
 #: Short lists that linked texts share, at least, as a part of their size; each text gives as many more lists.
 MET_PART = 10
+#: The same where large groups are dealt out again.
+MET_PART_LARGE = 4
 #: A shingle is common if so many texts hold it among COMMON_WINDOW shingles in a row; common ones count as long lists.
 COMMON_TEXTS = 3
 COMMON_WINDOW = 4_000_000
 #: Shingles of the texts that one task searches; larger groups are searched in pairs of blocks.
 BLOCK_SHINGLES = 2_000_000
+#: Packed sets that are looked at together.
+PACKED_ROWS = 1_000
 
 
 def _least_overlap(n: int) -> int:
@@ -40,6 +46,11 @@ def _least_overlap(n: int) -> int:
 
 
 def _sets(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Sets of shingles of a run of rows at a time, from texts or from packed sets, with the row that a run starts at."""
+    if pa.types.is_binary(column.type):
+        for row in range(0, len(column), PACKED_ROWS):
+            yield row, [np.frombuffer(x, np.uint64) for x in column.slice(row, PACKED_ROWS).to_pylist()]
+        return
     for row, data, ends in chunks(column):
         hashes, bounds = words(data, ends, WHITE_SPACE)
         yield row, shingles(hashes, bounds, WORDS)
@@ -51,14 +62,33 @@ def _node(own: np.ndarray) -> tuple[int, int]:
     return tuple(int(scramble(np.array([x.sum(dtype=np.uint64) + n])).view(np.int64)[0]) for x in (own, scramble(own ^ n)))
 
 
+def _common(window: list[np.ndarray]) -> pa.Array:
+    """Shingles that many of the sets hold."""
+    values, counts = np.unique(np.concatenate(window), return_counts=True)
+    return pa.array(values[counts >= COMMON_TEXTS].view(np.int64))
+
+
+def _common_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The common shingles of packed sets, window by window."""
+    window, held = [], 0
+    for batch in batches:
+        for _, sets in _sets(batch.column("shingles")):
+            window += sets
+            held += sum(map(len, sets))
+            if held >= COMMON_WINDOW:
+                yield pa.RecordBatch.from_arrays([_common(window)], names=["common"])
+                window, held = [], 0
+    if window:
+        yield pa.RecordBatch.from_arrays([_common(window)], names=["common"])
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each text, and one for each shingle that is common around it."""
     names = ["id", "n", "node", "check", "common"]
     window, held, id_type = [], 0, None
 
     def common() -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(window), return_counts=True)
-        found = pa.array(values[counts >= COMMON_TEXTS].view(np.int64))
+        found = _common(window)
         empty = [pa.nulls(len(found), t) for t in (id_type, pa.int64(), pa.int64(), pa.int64())]
         return pa.RecordBatch.from_arrays([*empty, found], names=names)
 
@@ -78,6 +108,24 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield common()
 
 
+def _shortest(own: np.ndarray, late: np.ndarray, part: int) -> np.ndarray:
+    """The shingles of a set whose lists count as short; common ones come last."""
+    return np.concatenate([own[~late], own[late]])[: len(own) - _least_overlap(len(own)) + -(-len(own) // part)]
+
+
+def _packed_lists(cells):
+    """Every entry of the short lists of packed sets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, sets in _sets(batch.column("shingles")):
+                lists = [_shortest(own, may_hold(cells.value, own), MET_PART_LARGE) for own in sets]
+                nodes = np.repeat([_node(own)[0] for own in sets], [len(x) for x in lists])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(lists).view(np.int64)), pa.array(nodes)], names=["list", "node"])
+
+    return run
+
+
 def _short_lists(cells):
     """Entries of the short lists: shingle and text.
 
@@ -95,8 +143,7 @@ def _short_lists(cells):
                 for own in sets:
                     late, at = common[at : at + len(own)], at + len(own)
                     if len(own):
-                        short = len(own) - _least_overlap(len(own)) + -(-len(own) // MET_PART)
-                        lists.append(np.concatenate([own[~late], own[late]])[:short])
+                        lists.append(_shortest(own, late, MET_PART))
                         nodes.append(np.full(len(lists[-1]), _node(own)[0]))
                 if not lists:
                     continue
@@ -203,6 +250,77 @@ def _found(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         yield links[links["a"] != links["b"]]
 
 
+def _least_met(part: int) -> Column:
+    """Short lists that a text shares, at least, with any that it is linked to; that one may be smaller."""
+    return F.ceil(F.ceil(F.col("n") * PERCENT / 100) / part)
+
+
+def _deal_out(rows: DataFrame, common: DataFrame, named: DataFrame) -> DataFrame:
+    """The texts that may be linked to others, by their short lists.
+
+    ``component`` names a group that holds every text that this one may be linked to, ``near`` the text
+    that stands for most of the short lists on which it meets others.
+    """
+    lists = rows.mapInArrow(_short_lists(broadcast_cells(common, "common")), "list bigint, node bigint, met bigint")
+    around = W.partitionBy("list")
+    entries = lists.select("*", F.min("node").over(around).alias("leader"), F.max("node").over(around).alias("last"))
+    met = F.coalesce("met", (F.col("leader") != F.col("last")).cast("long"))
+    entries = entries.where("leader <> last or met > 0").groupBy("node", "leader").agg(F.sum(met).alias("met"))
+    entries = cut(entries, "entries")
+    groups = components(entries.select(F.col("node").alias("a"), F.col("leader").alias("b")))
+    meetings = entries.groupBy("node").agg(F.sum("met").alias("met"), F.max_by("leader", "met").alias("near"))
+    found = named.join(meetings, "node").where(F.col("met") >= _least_met(MET_PART)).join(groups, "node")
+    return cut(found.select("node", "n", "least", "component", "near"), "dealt")
+
+
+def _deal_out_large(sets: DataFrame, common: DataFrame, named: DataFrame) -> DataFrame:
+    """As ``_deal_out``, but texts that share little don't hold a group together.
+
+    Each text leaves the leaders with whom it shares fewest lists, up to less than half of the lists that
+    it shares with any text it is linked to.  Two linked texts so keep at least one list in common.
+    """
+    lists = sets.mapInArrow(_packed_lists(broadcast_cells(common, "common")), "list bigint, node bigint")
+    around = W.partitionBy("list")
+    entries = lists.select("node", F.min("node").over(around).alias("leader"), F.max("node").over(around).alias("last"))
+    entries = cut(entries.where("leader <> last").groupBy("node", "leader").agg(F.count("*").alias("met")), "entries")
+    own, least = W.partitionBy("node"), _least_met(MET_PART_LARGE)
+    kept = (
+        entries.join(named.select("node", "n", "least"), "node")
+        .withColumn("all_met", F.sum("met").over(own))
+        .withColumn("up_to", F.sum("met").over(own.orderBy("met", "leader").rowsBetween(W.unboundedPreceding, 0)))
+        .where((F.col("all_met") >= least) & (F.col("up_to") > F.floor((least - 1) / 2)))
+    )
+    kept = cut(kept, "kept")
+    groups = components(kept.select(F.col("node").alias("a"), F.col("leader").alias("b")))
+    texts = kept.groupBy("node", "n", "least").agg(F.max_by("leader", "met").alias("near"))
+    return texts.join(groups, "node").select("node", "n", "least", "component", "near")
+
+
+def _sizes(dealt: DataFrame) -> DataFrame:
+    blocks = F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int")
+    return dealt.groupBy("component").agg(blocks.alias("blocks"), F.count("*").alias("texts"), F.sum("n").alias("shingles"))
+
+
+def _split_large(dealt: DataFrame, sets: DataFrame, named: DataFrame) -> DataFrame:
+    """Deal out the groups that are too large for one task by themselves, as long as that makes them smaller.
+
+    Texts are first brought next to those that they share most with, so that a passage counts as
+    common in a window wherever its texts stood in the table.
+    """
+    before = None
+    while True:
+        large = _sizes(dealt).where("blocks > 1")
+        held = large.agg(F.sum("shingles")).first()[0]
+        if not held or before and held > 0.9 * before:
+            return dealt
+        before = held
+        inside = dealt.join(large.select("component"), "component", "left_semi")
+        near = cut(sets.join(inside.select("node", "near"), "node").repartitionByRange("near", "node").sortWithinPartitions("near", "node"), "large")
+        common = cut(near.select("shingles").mapInArrow(_common_around, "common bigint"), "common")
+        again = _deal_out_large(near.select("shingles"), common, named)
+        dealt = cut(dealt.join(large.select("component"), "component", "left_anti").unionByName(again), "dealt")
+
+
 def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Number of shingles and group of every document; a group is named by its least id.
 
@@ -215,37 +333,24 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     id_type = dict(rows.dtypes)["id"]
     described = cut(rows.mapInArrow(_describe, f"id {id_type}, n bigint, node bigint, check bigint, common bigint"), "shingles")
     texts = described.where("n is not null").drop("common")
-    cells = broadcast_cells(described.where("common is not null"), "common")
+    named = texts.where("n > 0").groupBy("node", "check", "n").agg(F.min("id").alias("least"))
 
-    lists = rows.select("text").mapInArrow(_short_lists(cells), "list bigint, node bigint, met bigint")
-    around = W.partitionBy("list")
-    entries = lists.select("*", F.min("node").over(around).alias("leader"), F.max("node").over(around).alias("last"))
-    met = F.coalesce("met", (F.col("leader") != F.col("last")).cast("long"))
-    entries = entries.where("leader <> last or met > 0").groupBy("node", "leader").agg(F.sum(met).alias("met"))
-    entries = cut(entries, "entries")
-    candidates = cut(components(entries.select(F.col("node").alias("a"), F.col("leader").alias("b"))), "candidates")
+    dealt = _deal_out(rows.select("text"), described.where("common is not null"), named)
+    dealt = dealt.join(_sizes(dealt).where("texts > 1"), "component", "left_semi")
+    place = rows.select(F.xxhash64("id").alias("place"), "text")
+    places = broadcast_cells(dealt.select(F.xxhash64("least").alias("place")), "place")
+    sets = place.mapInArrow(_sets_of(places), "node bigint, shingles binary")
+    sets = cut(sets.join(dealt.select("node"), "node", "left_semi"), "sets")
+    dealt = _split_large(dealt, sets, named)
 
-    named = texts.where("n > 0").groupBy("node", "check", "n").agg(F.min("id").alias("least"))
-    # linked texts may differ in size, so the smaller one's number of lists counts
-    enough = F.ceil(F.ceil(F.col("n") * PERCENT / 100) / MET_PART)
-    wanted = (
-        named.join(entries.groupBy("node").agg(F.sum("met").alias("met")), "node")
-        .where(F.col("met") >= enough)
-        .join(candidates, "node")
-        .select("node", "n", "component", F.xxhash64("least").alias("place"))
-    )
-    wanted = cut(wanted, "wanted")
-    blocks = wanted.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count("*").alias("texts"))
     tasks = (
-        wanted.join(blocks.where("texts > 1"), "component")
+        dealt.join(_sizes(dealt).where("texts > 1"), "component")
         .withColumn("own", F.pmod(F.hash("node"), "blocks"))
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
         .select("node", F.col("component").alias("group"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
-    place = rows.select(F.xxhash64("id").alias("place"), "text")
-    sets = place.mapInArrow(_sets_of(broadcast_cells(wanted, "place")), "node bigint, shingles binary")
-    dealt = sets.join(tasks, "node")
-    links = dealt.repartition("group", "i", "j").sortWithinPartitions("group", "i", "j").mapInPandas(_search_groups, "a bigint, b bigint")
+    dealt_sets = sets.join(tasks, "node")
+    links = dealt_sets.repartition("group", "i", "j").sortWithinPartitions("group", "i", "j").mapInPandas(_search_groups, "a bigint, b bigint")
     linked = components(links)
 
     group = named.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
