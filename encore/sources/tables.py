@@ -6,6 +6,8 @@ columns are missing or of another type fails the scan instead of yielding NULLs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -126,6 +128,8 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 TABLE_NAMES = tuple(SCHEMAS)
+#: Files whose footers are read side by side.
+FOOTERS_AT_ONCE = 16
 
 
 class SchemaMismatch(ValueError):
@@ -138,11 +142,23 @@ def _strip(dtype: T.DataType) -> str:
 
 
 def verify_schema(spark: SparkSession, path: str, name: str) -> None:
-    """Fail when the Parquet files at ``path`` miss a declared column or type it differently.
+    """Fail when a Parquet file at ``path`` misses a declared column or types it differently.
 
-    Only the file footers are read.  Extra stored columns are allowed and never scanned.
+    Only the file footers are read, those of a folder's files side by side.  Extra stored
+    columns are allowed and never scanned.
     """
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    whole = spark.read.parquet(path)
+    _compare(name, path, whole.schema)
+    files = whole.inputFiles()
+    if len(files) > 1:
+        reader = spark.read.option("basePath", path)
+        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+            for file, schema in zip(files, pool.map(lambda f: reader.parquet(f).schema, files)):
+                _compare(name, file, schema)
+
+
+def _compare(name: str, path: str, schema: T.StructType) -> None:
+    stored = {f.name: f.dataType for f in schema.fields}
     for field in SCHEMAS[name].fields:
         if field.name not in stored:
             raise SchemaMismatch(f"{name}: column {field.name} is missing in {path}")
