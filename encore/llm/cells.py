@@ -30,7 +30,7 @@ def broadcast_cells(hashes: DataFrame, column: str) -> Broadcast:
     cells = hashes.select(F.explode(F.array(first, second)).alias("cell")).select((cell / SEGMENT).cast("int").alias("segment"), (cell % SEGMENT).cast("int").alias("at"))
     packed = cells.distinct().groupBy("segment").applyInPandas(pack, "segment int, bits binary")
     whole = np.zeros(CELLS // 8, np.uint8)
-    for row in packed.toLocalIterator():
+    for row in packed.collect():  # at most CELLS / SEGMENT rows
         at = row.segment * SEGMENT // 8
         whole[at : at + SEGMENT // 8] = np.frombuffer(row.bits, np.uint8)
     return hashes.sparkSession.sparkContext.broadcast(whole)

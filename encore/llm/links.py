@@ -9,17 +9,16 @@ from encore.session import cut
 
 
 def _larger_to_least(links: DataFrame) -> DataFrame:
-    """Link every node's larger neighbours to the least node around it."""
-    both = links.union(links.select("b", "a")).toDF("a", "b")
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    """Link every node's larger neighbours to the least node around it; links go from larger to smaller."""
+    least = links.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("m"))
+    return links.join(least, "b", "left").select("a", F.coalesce("m", "b").alias("b"))
 
 
 def _smaller_to_least(links: DataFrame) -> DataFrame:
-    """Link every node and its smaller neighbours to the least of them; links go from larger to smaller."""
+    """Link every node and its smaller neighbours to the least of them."""
     least = links.groupBy("a").agg(F.min("b").alias("m"))
-    others = links.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return others.union(least.select("a", F.col("m").alias("b"))).distinct()
+    ties = links.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+    return ties.where("a > b").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
