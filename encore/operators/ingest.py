@@ -49,7 +49,7 @@ def _flag(keys: DataFrame, name: str) -> DataFrame:
 
 def _settle(reqs: DataFrame, rules: list[tuple[str, F.Column]], claims: F.Column | None = None) -> DataFrame:
     """Add ``reason`` (first failing rule, or 'taken' when an earlier accepted request
-    holds a unique key) and ``accepted``."""
+    holds a unique key) and ``accepted``.  Written once, as results, ids and new rows all derive from it."""
     judged = reqs.withColumn("reason", R.first_failure(rules))
     if claims is not None:
         valid = judged.filter(F.col("reason").isNull()).withColumn("claims", claims)
@@ -57,7 +57,7 @@ def _settle(reqs: DataFrame, rules: list[tuple[str, F.Column]], claims: F.Column
         judged = judged.join(winners, "request_id", "left").withColumn(
             "reason", F.when(F.col("reason").isNull() & F.col("_won").isNull(), F.lit("taken")).otherwise(F.col("reason"))
         ).drop("_won")
-    return judged.withColumn("accepted", F.col("reason").isNull())
+    return cut(judged.withColumn("accepted", F.col("reason").isNull()), "judged")
 
 
 def _rejected(judged: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """One function per job, taking ``(spark, root)`` where ``root`` is the folder that holds
-``<table>.parquet`` for every table.  Each returns the job's result DataFrame; the
-jobs that also produce new table states return them through the operator modules.
+``<table>.parquet`` for every table.  Each returns the job's result DataFrame.  Jobs that
+add, change or reject rows also write these below the checkpoint root, to a fresh folder
+named after the job (see ``encore.plans.store``).
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from encore.functions.status import user_roles as _user_roles
 from encore.operators import accounts, billing, catalog, comments, ingest, listening, logins, purchases, quality, traffic, validation
 from encore.plans import batch, export
+from encore.plans.store import store, store_frames, store_result
 from encore.session import scratch_path
 from encore.streaming import jobs as streaming
 from encore.sources.requests import parse_request_log as _parse_request_log
@@ -33,7 +35,12 @@ def monthly_genre_report_trailing_12m(spark: SparkSession, root: str) -> DataFra
 
 
 def top10_songs(spark: SparkSession, root: str) -> DataFrame:
-    return listening.top10_songs(_t(spark, root))
+    """The top tens; their header and entries tables are written beside them."""
+    folder = scratch_path(spark, "top10_songs")
+    top10 = store_result(listening.top10_songs(_t(spark, root)), folder)
+    header, entries = listening.top10_tables(top10)
+    store_frames({"added/top_10s": header, "added/top_10s_songs": entries}, folder)
+    return top10
 
 
 def top10_view(spark: SparkSession, root: str) -> DataFrame:
@@ -169,7 +176,11 @@ def parse_request_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_requests(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.quarantine_bad_requests(_t(spark, root))[0]
+    """The quarantined requests; the ids of those that passed are written beside them."""
+    folder = scratch_path(spark, "quarantine_bad_requests")
+    quarantined, passed = traffic.quarantine_bad_requests(_t(spark, root))
+    store_frames({"passed": passed.select("request_id")}, folder)
+    return store_result(quarantined, folder)
 
 
 def authorize_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -189,7 +200,11 @@ def rate_limit_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def verify_logins(spark: SparkSession, root: str) -> DataFrame:
-    return logins.verify_logins(_t(spark, root)).select("request_id", "outcome", "user_id", "ip")
+    """Outcome of every login; the rows of the login log are written beside it."""
+    folder = scratch_path(spark, "verify_logins")
+    outcomes = store_result(logins.verify_logins(_t(spark, root)).select("request_id", "requested_at", "outcome", "user_id", "ip"), folder)
+    store_frames({"added/logins": logins.login_rows(outcomes)}, folder)
+    return outcomes.drop("requested_at")
 
 
 def login_failure_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -197,39 +212,39 @@ def login_failure_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_consumers(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.register_consumers(_t(spark, root)).result
+    return store(ingest.register_consumers(_t(spark, root)), scratch_path(spark, "register_consumers"))
 
 
 def register_artists(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.register_artists(_t(spark, root)).result
+    return store(ingest.register_artists(_t(spark, root)), scratch_path(spark, "register_artists"))
 
 
 def add_publishers(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.add_publishers(_t(spark, root)).result
+    return store(ingest.add_publishers(_t(spark, root)), scratch_path(spark, "add_publishers"))
 
 
 def issue_cards(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.issue_cards(_t(spark, root)).result
+    return store(ingest.issue_cards(_t(spark, root)), scratch_path(spark, "issue_cards"))
 
 
 def add_songs(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.add_songs(_t(spark, root)).result
+    return store(ingest.add_songs(_t(spark, root)), scratch_path(spark, "add_songs"))
 
 
 def add_albums(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.add_albums(_t(spark, root)).result
+    return store(ingest.add_albums(_t(spark, root)), scratch_path(spark, "add_albums"))
 
 
 def add_playlists(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.add_playlists(_t(spark, root)).result
+    return store(ingest.add_playlists(_t(spark, root)), scratch_path(spark, "add_playlists"))
 
 
 def delete_playlists(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.delete_playlists(_t(spark, root)).result
+    return store(ingest.delete_playlists(_t(spark, root)), scratch_path(spark, "delete_playlists"))
 
 
 def record_plays(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.record_plays(_t(spark, root)).result
+    return store(ingest.record_plays(_t(spark, root)), scratch_path(spark, "record_plays"))
 
 
 def assign_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -238,23 +253,23 @@ def assign_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def add_comments(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.add_comments(_t(spark, root)).result
+    return store(ingest.add_comments(_t(spark, root)), scratch_path(spark, "add_comments"))
 
 
 def add_replies(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.add_replies(_t(spark, root)).result
+    return store(ingest.add_replies(_t(spark, root)), scratch_path(spark, "add_replies"))
 
 
 def delete_comment_threads(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.delete_comment_threads(_t(spark, root)).result
+    return store(ingest.delete_comment_threads(_t(spark, root)), scratch_path(spark, "delete_comment_threads"))
 
 
 def apply_bans(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.apply_bans(_t(spark, root)).result
+    return store(ingest.apply_bans(_t(spark, root)), scratch_path(spark, "apply_bans"))
 
 
 def apply_unbans(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.apply_unbans(_t(spark, root)).result
+    return store(ingest.apply_unbans(_t(spark, root)), scratch_path(spark, "apply_unbans"))
 
 
 def subscription_periods(spark: SparkSession, root: str) -> DataFrame:
@@ -266,7 +281,7 @@ def allocate_card_payments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def settle_subscriptions(spark: SparkSession, root: str) -> DataFrame:
-    return purchases.settle_subscriptions(_t(spark, root)).result
+    return store(purchases.settle_subscriptions(_t(spark, root)), scratch_path(spark, "settle_subscriptions"))
 
 
 def validate_request_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -313,4 +328,4 @@ def rate_limit_audit_stream(spark: SparkSession, root: str) -> DataFrame:
 def register_admins(spark: SparkSession, root: str) -> DataFrame:
     """Administrator accounts for the staff tool's sign-up requests (table ``admin_signups``)."""
     signups = spark.read.parquet(f"{root}/admin_signups.parquet").dropDuplicates(["id"]).withColumnRenamed("id", "request_id")
-    return ingest.register_admins(_t(spark, root), signups).result
+    return store(ingest.register_admins(_t(spark, root), signups), scratch_path(spark, "register_admins"))
