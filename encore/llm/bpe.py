@@ -182,25 +182,23 @@ class WordEncoder:
         """Encode new words into the table."""
         if not words:
             return
-        shown = [
-            (w[1:] if w[0] == SPLIT_BY_LIBRARY else "".join(self.bytes[b] for b in w.encode())) + END_MARK for w in words
-        ]
+        shown = []
+        for w in words:
+            if not (w.isascii() and w.isprintable()):  # others stand for themselves
+                w = w[1:] if w[0] == SPLIT_BY_LIBRARY else "".join(map(self.bytes.__getitem__, w.encode()))
+            shown.append(w + END_MARK)
         flat, owner = self.propose(shown)
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         pairs, where = np.unique((flat[inner] << 32) | flat[inner + 1], return_inverse=True)
         apart = self.stable(pairs >> 32, pairs & 0xFFFFFFFF)
         bad = np.zeros(len(words), bool)
         bad[owner[inner[~apart[where]]]] = True
-        ends = np.searchsorted(owner, np.arange(len(words) + 1)).tolist()
-        tokens = flat.tolist()
-        found = [tokens[a:b] for a, b in zip(ends, ends[1:])]
+        ends = (4 * np.searchsorted(owner, np.arange(len(words) + 1))).tolist()
+        ids = flat.astype("<u4").tobytes()
+        self.cache.update(zip(words, [ids[a:b] for a, b in zip(ends, ends[1:])]))
         failed = np.flatnonzero(bad).tolist()
         for i, f in zip(failed, self.merge([shown[i] for i in failed])):
-            found[i] = f
-        name = self.names.__getitem__
-        for w, f in zip(words, found):
-            self.cache[w] = array("I", f).tobytes()
-            self.decoded[w] = " ".join(map(name, f))
+            self.cache[words[i]] = array("I", f).tobytes()
 
     def split(self, text: str) -> list[str]:
         """The words of a text without special tokens in it."""
@@ -228,13 +226,16 @@ class WordEncoder:
                 part = self.split(text) if text else []
             parts.append(part)
         cache, decoded, (ids_before, decoded_before) = self.cache, self.decoded, self.older
-        new = set()
+        seen = set()
         for part in parts:
-            new.update(part)
-        new = new.difference(cache)
-        for w in new.intersection(ids_before):
-            cache[w], decoded[w] = ids_before[w], decoded_before[w]
+            seen.update(part)
+        new = seen.difference(cache)
+        cache.update((w, ids_before[w]) for w in new.intersection(ids_before))
         self.learn(list(new.difference(cache)))
+        if decode:
+            name = self.names.__getitem__
+            for w in seen.difference(decoded):
+                decoded[w] = decoded_before.get(w) or " ".join(map(name, array("I", cache[w])))
         for part in parts:
             yield b"".join(map(cache.__getitem__, part)), " ".join(map(decoded.__getitem__, part)) if decode else None
 

@@ -63,7 +63,7 @@ def test_encoding_equals_the_library(docs, texts, library):
 
 def test_encoding_of_random_words(library):
     draw = random.Random(2)
-    words = ["".join(draw.choice("aeinothrsé'1!") for _ in range(draw.randrange(25))) for _ in range(20_000)]
+    words = ["".join(draw.choice("aeinothrsé'1!\x01\x7f") for _ in range(draw.randrange(25))) for _ in range(20_000)]
     coder = bpe.encoder(bpe.default_path())
     got = [np.frombuffer(ids, "<u4").tolist() for ids, _ in coder.encode(words, decode=False)]
     assert got == [e.ids for e in library.encode_batch(words, add_special_tokens=False)]
