@@ -200,6 +200,13 @@ def test_main_text(spark):
     assert len(got) == len(rows) and {r.page_id: r.text for r in got} == expected
 
 
+def test_main_text_beside_comments_in_article_elements(spark):
+    page = '<body><div class="post"><p>%s</p></div><div id="comments"><article>Nice post</article><article>Thanks</article></div></body>'
+    rows = [(i, f"http://a.org/{i}", page % text) for i, text in enumerate(["what the first page says", "the second has other words"])]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {0: "what the first page says", 1: "the second has other words"}
+
+
 def test_toxicity_on_held_out_texts_with_altered_insults():
     draw = random.Random(9)
 
