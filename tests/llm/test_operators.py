@@ -207,6 +207,15 @@ def test_main_text_beside_comments_in_article_elements(spark):
     assert {r.page_id: r.text for r in got} == {0: "what the first page says", 1: "the second has other words"}
 
 
+def test_main_text_keeps_parts_named_after_their_titles():
+    page = ('<article><h2 id="binary-search">Binary search</h2><section id="related-work"><p>Earlier work</p></section><h3 id="social-history">Social history</h3>'
+            '<h2 id="search">Search</h2><p class="search-tree">A tree</p><div class="related-posts">More posts</div><div id="comments">Hi</div>'
+            '<div class="box share-buttons">Share</div></article><div class="acme-footer">About</div>')
+    found = main_text.blocks_of(page)
+    assert [t for m, a, t in found if m and not a] == ["Binary search", "Earlier work", "Social history", "Search", "A tree"]
+    assert [t for _, a, t in found if a] == ["More posts", "Hi", "Share", "About"]
+
+
 def test_toxicity_on_held_out_texts_with_altered_insults():
     draw = random.Random(9)
 
