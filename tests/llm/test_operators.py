@@ -216,6 +216,20 @@ def test_main_text_keeps_parts_named_after_their_titles():
     assert [t for _, a, t in found if a] == ["More posts", "Hi", "Share", "About"]
 
 
+def test_main_text_keeps_quotations_and_versions_of_unmarked_pages(spark):
+    draw = random.Random(10)
+    text = lambda n: " ".join(prose(draw, n))
+    quote, notice = text(20), text(15)
+    pages = [[f"{text(9)} {quote} {text(9)}", text(30)] for _ in range(2)]
+    parts = [text(30) for _ in range(6)]
+    pages += [parts, [*parts[:5], text(30)]]
+    pages += [[text(40)] for _ in range(40)]
+    body = lambda parts: "".join(f"<p>{p}</p>" for p in parts[:-1]) + f"<p>{parts[-1]} {notice}</p><p>Contact us</p>"
+    rows = [(i, f"http://a.org/{i}", body(parts)) for i, parts in enumerate(pages)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: "\n".join(parts) for i, parts in enumerate(pages)}
+
+
 def test_toxicity_on_held_out_texts_with_altered_insults():
     draw = random.Random(9)
 
