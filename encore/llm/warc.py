@@ -26,8 +26,10 @@ from encore.session import cut, scratch_path
 VERSION = b"WARC/1.1\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+#: Ends a header, and a record.
+END = b"\r\n\r\n"
 SPLIT_BYTES = 16 << 20
-#: Longest record header; URLs come before it is full.
+#: Bytes read past a range at first, as its last header may end there; longer headers are read on.
 HEADER_BYTES = 1 << 16
 FIELD = re.compile(rb"([A-Za-z-]+): ([^\r\n]*)\r\n")
 
@@ -43,7 +45,7 @@ def _record(page, url: str | None, payload: bytes, digest: bytes, response, date
         "Content-Type: application/http;msgtype=response",
     ]
     if url:
-        lines.append("WARC-Target-URI: " + re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url)[: HEADER_BYTES // 8])
+        lines.append("WARC-Target-URI: " + re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url))
     if revisit:
         lines += [f"WARC-Refers-To: <urn:page:{response}>", f"WARC-Profile: {PROFILE}"]
     block = HTTP_HEAD if revisit else HTTP_HEAD + payload
@@ -89,16 +91,24 @@ def _candidates(folder: str):
                 low, high = part * SPLIT_BYTES, min(size, (part + 1) * SPLIT_BYTES)
                 found = []
                 with system.open_input_file(name) as file:
-                    data = file.read_at(min(size, high + HEADER_BYTES) - low, low)
-                    at = data.find(VERSION)
-                    while 0 <= at < high - low:
-                        end = data.find(b"\r\n\r\n", at, at + HEADER_BYTES)
+                    base = max(0, low - len(END))
+                    data = file.read_at(min(size, high + HEADER_BYTES) - base, base)
+                    at = data.find(VERSION, low - base)
+                    while 0 <= at < high - base:
+                        if base + at and data[at - len(END) : at] != END:  # every record but the first follows the end of another
+                            at = data.find(VERSION, at + 1)
+                            continue
+                        end = data.find(END, at)
+                        while end < 0 and base + len(data) < size:
+                            read = len(data)
+                            data += file.read_at(min(read, size - base - read), base + read)
+                            end = data.find(END, max(at, read - len(END)))
                         fields = dict(FIELD.findall(data, at, end + 2)) if end > 0 else {}
                         length = fields.get(b"Content-Length", b"")
                         if length.isdigit() and b"WARC-Record-ID" in fields:
                             start, stop = end + 4, end + 4 + int(length)
-                            block = data[start:stop] if stop <= len(data) else file.read_at(int(length), low + start)
-                            found.append([low + at, low + stop + 4, *_content(fields, block)])
+                            block = data[start:stop] if stop <= len(data) else file.read_at(int(length), base + start)
+                            found.append([base + at, base + stop + 4, *_content(fields, block)])
                         at = data.find(VERSION, at + 1)
                 if not found:
                     continue

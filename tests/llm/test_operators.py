@@ -189,6 +189,17 @@ def test_archives_reject_records_inside_pages(spark, monkeypatch):
         assert (r.record_type, r.refers_to) == (("response", None) if keep == i else ("revisit", keep))
 
 
+def test_archives_hold_long_urls_in_full(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(warc, "SPLIT_BYTES", 50_000)
+    urls = [f"http://x/{'a' * n}{n}" for n in (10, 9_000, 200_000, 200_001, 20)]
+    pages = spark.createDataFrame([(i, url, f"page {i}") for i, url in enumerate(urls)], "page_id long, url string, html string").coalesce(1)
+    archives = warc.write_warc(pages, str(tmp_path))
+    data = b"".join((tmp_path / r.file.rsplit("/", 1)[-1]).read_bytes() for r in archives.collect())
+    assert sorted(re.findall(rb"WARC-Target-URI: (.*)\r\n", data)) == sorted(u.encode() for u in urls)
+    got = warc.read_warc(archives, str(tmp_path)).collect()
+    assert sorted((r.id, r.length) for r in got) == [(str(i), 6) for i in range(len(urls))]
+
+
 def test_main_text(spark):
     plain = "<body><div>Welcome to our site please enjoy the many things here</div><div>%s</div><p>Read more</p></body>"
     article = "<nav>Menu</nav><article class=post><h1>T&eacute; </h1><p>One<br>two<p>three &amp; four<aside>ad</aside></article><footer>f</footer>"
