@@ -2,7 +2,8 @@
 
 A seed is the hash of five words at fixed places of a window; the places between them do
 not count, so an altered word spoils few of the seeds around it.  Seeds that documents
-share with items say where an item may lie, and there it is compared word by word.
+share with items say where an item may lie, and there it is compared word by word, also
+with what stands a few words further on or back, as words may have been added or dropped.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,10 @@ from encore.session import cut
 #: Places of the five words that each seed looks at.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 6, 7), (0, 2, 5, 6, 9), (0, 3, 4, 8, 10))
 SIMILARITY = 0.8
+#: So many words of an item count as a leak by themselves, however long it is.
+LONG_RUN = 30
+#: Words that may have been added or dropped before or after a hit.
+SHIFT = 10
 
 
 def seeds_of(hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -76,6 +82,54 @@ def _seeded(id_type: str, cells=None):
     return run, f"id {id_type}, words array<bigint>, seeds array<struct<seed: bigint, at: int>>"
 
 
+def aligned(near: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, int]:
+    """Which words of the item stand in ``near`` in the same order, and how far the first of them is moved.
+
+    ``near`` holds what stands where the item may lie, with SHIFT more words on both sides; a word may be
+    moved by as many.
+    """
+    equal = np.lib.stride_tricks.sliding_window_view(near, 2 * SHIFT + 1) == item[:, None]
+    best = np.zeros((len(item) + 1, 2 * SHIFT + 1), np.int32)  # most words in order so far, by how far the last may be moved
+    for i, row in enumerate(equal):
+        longest = best[i] + row
+        np.maximum(longest[:-1], best[i, 1:], out=longest[:-1])
+        np.maximum.accumulate(longest, out=best[i + 1])
+    found, moved = np.zeros(len(item), bool), SHIFT
+    i, k = len(item), 2 * SHIFT
+    while i and best[i, k]:
+        if k and best[i, k - 1] == best[i, k]:
+            k -= 1
+        elif k < 2 * SHIFT and best[i - 1, k + 1] == best[i, k]:
+            i, k = i - 1, k + 1
+        else:
+            i, moved = i - 1, k
+            found[i] = best[i + 1, k] > best[i, k]
+    return found, moved - SHIFT
+
+
+def _compare(similarity: float):
+    """Number of equal words where an item may lie, null if that is no leak, and how far the item is moved."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for lead, here, item in zip(rows["lead"], rows["here"], rows["item_words"]):
+            near = np.zeros(len(item) + 2 * SHIFT, np.int64)
+            near[lead : lead + len(here)] = here
+            n_equal, moved = int((near[SHIFT:-SHIFT] == item).sum()), 0
+            if n_equal < similarity * len(item):
+                least = similarity * min(len(item), LONG_RUN)
+                n_equal = None
+                if np.isin(item, here).sum() >= least:
+                    found, moved = aligned(near, item)
+                    total = np.concatenate([[0], np.cumsum(found)])
+                    if total[-1] >= similarity * len(item) or len(item) > LONG_RUN and (total[LONG_RUN:] - total[:-LONG_RUN]).max() >= least:
+                        n_equal = int(total[-1])
+            out.append((n_equal, moved))
+        return pd.DataFrame({"n_equal": pd.array([n for n, _ in out], "Int32"), "moved": np.array([m for _, m in out], np.int32)})
+
+    return run
+
+
 def find_leaks(
     docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text",
@@ -83,9 +137,9 @@ def find_leaks(
     """One row for each document and benchmark item that it holds.
 
     Words are runs of letters and digits, whatever their case.  A document holds an item if, somewhere,
-    at least ``similarity`` of the item's words stand at their places.  ``start`` is the word at which
-    the item begins (negative if its beginning is cut off), ``n_words`` its length and ``n_equal`` the
-    words that agree.  Items of fewer than five words are too short to be told from common phrases and
+    at least ``similarity`` of the item's words, or of any LONG_RUN of them in a row, stand in their order,
+    none moved by more than SHIFT words.  ``start`` is the word at which the item begins (negative if its
+    beginning is cut off), ``n_words`` its length and ``n_equal`` the words that agree.  Items of fewer than five words are too short to be told from common phrases and
     never match; null or empty texts hold nothing; rows with a null id are left out.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
@@ -104,13 +158,14 @@ def find_leaks(
     compared = (
         places.join(hits.select("id", "words"), "id")
         .join(tests.select(F.col("id").alias("item"), F.col("words").alias("item_words")), "item")
-        .withColumn("here", F.expr("slice(words, greatest(start, 0) + 1, size(item_words) + least(start, 0))"))
-        .withColumn("there", F.expr("slice(item_words, greatest(-start, 0) + 1, size(here))"))
-        .withColumn("n_equal", F.expr("size(filter(zip_with(here, there, (a, b) -> a = b), x -> x))"))
         .withColumn("n_words", F.size("item_words"))
+        .withColumn("lead", F.greatest(SHIFT - F.col("start"), F.lit(0)))
+        .withColumn("here", F.expr(f"slice(words, greatest(start - {SHIFT}, 0) + 1, n_words + {2 * SHIFT} - lead)"))
+        .withColumn("found", F.pandas_udf(_compare(similarity), "n_equal int, moved int")(F.struct("lead", "here", "item_words")))
+        .select("id", "item", "n_words", "found.n_equal", (F.col("start") + F.col("found.moved")).alias("start"))
     )
     best = (
-        compared.where(F.col("n_equal") >= similarity * F.col("n_words"))
+        compared.where("n_equal is not null")
         .groupBy("id", "item")
         .agg(F.max(F.struct("n_equal", -F.col("start"), "n_words")).alias("b"))
     )

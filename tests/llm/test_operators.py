@@ -138,6 +138,16 @@ def test_leaks_are_found_despite_altered_words(spark, texts):
     assert {r.start for r in got} == {30}
 
 
+def test_leaks_of_long_passages_and_with_added_or_dropped_words(spark):
+    draw = random.Random(11)
+    items = [prose(draw, 59), prose(draw, 40), prose(draw, 40), prose(draw, 59), prose(draw, 16)]
+    held = [items[0][7:52], [*items[1][:20], "added", *items[1][20:]], [*items[2][:20], *items[2][21:]], items[3][:15], [*items[4][:8], "added", *items[4][8:]]]
+    rows = [(i, " ".join([*prose(draw, 50), *words, *prose(draw, 50)]), None, None, None, None) for i, words in enumerate(held)]
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.start, r.n_words, r.n_equal) for r in decontaminate.find_leaks(spark.createDataFrame(rows, DOCS), bench).collect()}
+    assert got == {(0, 0): (43, 59, 45), (1, 1): (50, 40, 40), (2, 2): (50, 40, 39), (4, 4): (50, 16, 16)}
+
+
 def test_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(8)
     base = draw.normal(size=(40, 24))
