@@ -20,17 +20,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return toxicity.score_texts(docs, model).where(F.col("_score") < toxicity.THRESHOLD).drop("_score")
 
 
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """The documents, each row with a ``row_key`` of its own, as ids may repeat or be missing; written, so that keys stay the same."""
+    return cut(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-copies, the one with the least id; documents without an id stay."""
-    groups = jaccard_join.group_near_copies(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-copies, the one with the least id; rows without an id come last."""
+    keyed = _with_keys(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    groups = jaccard_join.group_near_copies(keyed.select(order.alias("place"), "text"), id_col="place")
+    copies = groups.where("place.row_key <> component_id.row_key").select("place.row_key")
+    return keyed.join(copies, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontaminate.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = _with_keys(docs)
+    leaks = decontaminate.find_leaks(keyed, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col="row_key")
+    return keyed.join(leaks.select("row_key").distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from encore.llm import bpe, decontaminate, jaccard_join, main_text, shards, token_files, toxicity, url_rules, vector_dedup, warc
 from encore.llm.links import components
 
@@ -148,6 +149,19 @@ def test_leaks_of_long_passages_and_with_added_or_dropped_words(spark):
     assert got == {(0, 0): (43, 59, 45), (1, 1): (50, 40, 40), (2, 2): (50, 40, 39), (4, 4): (50, 16, 16)}
 
 
+def test_pipeline_stages_judge_rows_with_repeated_or_missing_ids(spark, tmp_path):
+    draw = random.Random(12)
+    a, b, c, d, item = (" ".join(prose(draw, 40)) for _ in range(5))
+    rows = [(5, a), (5, a), (5, b), (7, a), (None, b), (None, c), (None, c), (8, d), (8, item), (None, item), (None, d + " " + item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    in_order = lambda rows: sorted(rows, key=str)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path))
+    assert in_order(map(tuple, kept.collect())) == in_order([(5, a), (5, b), (None, c), (8, d), (8, item), (None, d + " " + item)])
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert in_order(map(tuple, clean.collect())) == in_order(r for r in rows if item not in r[1])
+
+
 def test_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(8)
     base = draw.normal(size=(40, 24))
