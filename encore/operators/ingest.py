@@ -259,7 +259,7 @@ def issue_cards(t, parsed=None, status=None) -> WriteResult:
 # ---------------------------------------------------------------- songs and albums
 
 
-def _song_rules(ismn, title, genre, duration, release, explicit, collabs, prefix: str) -> list[tuple[str, F.Column]]:
+def song_rules(ismn, title, genre, duration, release, explicit, collabs, prefix: str) -> list[tuple[str, F.Column]]:
     """Field rules of one song; ``collabs`` is array<bigint> or NULL when mistyped."""
     return [
         (f"{prefix}ismn", R.digits(ismn, 13)),
@@ -317,7 +317,7 @@ def add_songs(t, parsed=None, status=None) -> WriteResult:
         ("role", F.col("is_artist")),
         ("banned", _not_banned()),
         ("body", F.col("body_v").isNotNull()),
-        *_song_rules(F.col("_ismn"), F.col("_title"), F.col("_genre"), F.col("_duration"), F.col("_release"), F.col("_explicit"), F.col("_collabs"), ""),
+        *song_rules(F.col("_ismn"), F.col("_title"), F.col("_genre"), F.col("_duration"), F.col("_release"), F.col("_explicit"), F.col("_collabs"), ""),
         ("collaborators", F.col("_collab_ok")),
         ("ismn_taken", F.col("_ismn_taken").isNull()),
         ("title_taken", F.col("_title_taken").isNull()),
@@ -384,7 +384,7 @@ def add_albums(t, parsed=None, status=None) -> WriteResult:
     items = _collaborators_ok(
         items.join(ismns, "_ismn", "left").join(titles, ["actor_id", "_title"], "left"), ["request_id", "_pos"], t
     )
-    song_rules = [("new_song_shape", F.col("_shape_ok"))] + _song_rules(
+    song_rules = [("new_song_shape", F.col("_shape_ok"))] + song_rules(
         F.col("_ismn"), F.col("_title"), F.col("_genre"), F.col("_duration"), F.col("_release"), F.col("_explicit"), F.col("_collabs"), "new_song_"
     ) + [
         ("new_song_collaborators", F.col("_collab_ok")),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import rules as R
+from encore.operators.ingest import song_rules
 from encore.sources.requests import parse_requests
 
 
@@ -41,11 +42,25 @@ def _account() -> list[tuple[str, Column]]:
     ]
 
 
+def _track_ok(track: Column) -> Column:
+    """A new track of an album: a list of the seven values of a song, each by its rule."""
+    values = F.try_variant_get(track, "$", "array<variant>")
+    ismn, title, genre, duration, release, explicit, collaborators = (F.get(values, i) for i in range(7))
+    ok = F.coalesce(F.size(values) == 7, F.lit(False))
+    for _, rule in song_rules(
+        R.vstring(ismn), R.vstring(title), R.vstring(genre), R.vinteger(duration), R.parse_date(R.vstring(release)), R.vboolean(explicit), R.vint_array(collaborators), ""
+    ):
+        ok = ok & rule
+    return ok
+
+
 def route_rules() -> dict[str, list[tuple[str, Column]]]:
     """Ordered field rules per route template."""
     v = _v()
     credit = F.coalesce(R.integer(v, "credit"), R.string(v, "credit").try_cast("bigint"))
     credit_ok = F.coalesce(credit.isin(15, 25, 50) & (R.is_int(v, "credit") | R.string(v, "credit").isin("15", "25", "50")), F.lit(False))
+    new_tracks = R.array_items(v, "new_song_list")
+    tracks = F.size(R.array_items(v, "existing_song_list")) + F.size(new_tracks)
     end = R.parse_datetime(R.string(v, "end_time"))
     return {
         "PUT /user": [_text("username_or_email"), _text("password")],
@@ -64,7 +79,8 @@ def route_rules() -> dict[str, list[tuple[str, Column]]]:
             _text("title"),
             _date("release_date"),
             ("existing_song_list", R.list_ok(R.int_array(v, "existing_song_list"), 0, 10_000, distinct=True)),
-            ("new_song_list", R.array_items(v, "new_song_list").isNotNull()),
+            ("new_song_list", R.list_ok(F.transform(new_tracks, lambda track: F.to_json(track)), 0, 10_000, distinct=True) & F.coalesce(F.forall(new_tracks, _track_ok), F.lit(False))),
+            ("tracks", F.coalesce(tracks.between(2, 10_000), F.lit(False))),
         ],
         "POST /playlist": [
             _text("name"),

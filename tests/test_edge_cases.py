@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import json
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from encore.functions.status import user_roles
-from encore.operators import catalog, ingest, logins, purchases, traffic
+from encore.operators import catalog, ingest, logins, purchases, traffic, validation
 from tests.builders import admin, artist, consumer, request, song, tables, ts
 
 
@@ -221,3 +222,17 @@ def test_bans_see_earlier_accepted_bans_and_unbans_end_active_ones(spark):
     assert {r.request_id: (r.applied, r.bans_ended) for r in res.result.collect()} == {6: (True, 1), 7: (True, 0)}
     ended = res.tables["bans"].filter(F.col("id") == 1).first()
     assert ended.end_time == ts("2026-01-04 00:00:00") and ended.manual_unban
+
+
+def test_album_fields_include_every_new_track(spark):
+    track = ["1234567890123", "Tide", "pop", 200, "2025-01-31", False, [4]]
+    changed = lambda at, value: [*track[:at], value, *track[at + 1 :]]
+    lists = [
+        ([1], [track], None), ([], [track, changed(0, "1234567890124")], None), ([1, 2], [], None), ([1], [], "tracks"), ([], [track], "tracks"),
+        (list(range(1, 10_001)), [track], "tracks"), ([1], [track, track[:6]], "new_song_list"), ([1], [7], "new_song_list"), ([1], "none", "new_song_list"), ([], [track, track], "new_song_list"),
+        *(([1], [track, changed(at, bad)], "new_song_list") for at, bad in enumerate(["123", "", 5, 3601, "2027-01-01", 1, [4, 4]])),
+    ]
+    body = lambda old, new: json.dumps({"title": "Sea", "release_date": "2025-02-01", "existing_song_list": old, "new_song_list": new})
+    t = tables(spark, requests=[request(i, "2026-01-01 00:00:00", 2, "POST", "/api/album", body(old, new)) for i, (old, new, _) in enumerate(lists)])
+    got = {r.request_id: (r.valid, r.first_failure) for r in validation.validate_request_fields(t).collect()}
+    assert got == {i: (failure is None, failure) for i, (_, _, failure) in enumerate(lists)}
