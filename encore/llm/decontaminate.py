@@ -22,19 +22,34 @@ from encore.session import cut
 
 #: Places of the five words that each seed looks at.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 6, 7), (0, 2, 5, 6, 9), (0, 3, 4, 8, 10))
+#: The same for items of LEAST_WORDS to SHORT - 1 words: one of these is left wherever a fifth of the words is altered.
+SHORT_MASKS = ((0, 1, 2), (0, 1, 3))
+LEAST_WORDS, SHORT = 5, 15
 SIMILARITY = 0.8
 #: So many words of an item count as a leak by themselves, however long it is.
 LONG_RUN = 30
-#: Words that may have been added or dropped before or after a hit.
+#: Words that may have been added or dropped before or after a hit, at most; a fifth of the item's words if that is less.
 SHIFT = 10
 
 
-def seeds_of(hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each mask, the index of the first word and the hash of every seed that lies in one text."""
-    last = np.repeat(bounds[1:], np.diff(bounds))
-    for number, mask in enumerate(MASKS):
+def seeds_of(hashes: np.ndarray, bounds: np.ndarray, of_items: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each mask, the index of the first word and the hash of every seed that lies in one text.
+
+    Of items, only short ones have seeds of SHORT_MASKS.  A text of fewer than LEAST_WORDS words has one more, for all of them.
+    """
+    sizes = np.diff(bounds)
+    last, size = np.repeat(bounds[1:], sizes), np.repeat(sizes, sizes)
+    for n in range(1, LEAST_WORDS):
+        at = bounds[:-1][sizes == n]
+        yield at, scramble(sum((hashes[at + k] * PLACE[k] for k in range(n)), np.full(len(at), 100 + n, np.uint64)))
+    for number, mask in enumerate(MASKS + SHORT_MASKS):
         n = max(0, len(hashes) - mask[-1])
-        at = np.flatnonzero(np.arange(n) + mask[-1] < last[:n])
+        fits = np.arange(n) + mask[-1] < last[:n]
+        if number >= len(MASKS):
+            fits &= size[:n] >= LEAST_WORDS
+            if of_items:
+                fits &= size[:n] < SHORT
+        at = np.flatnonzero(fits)
         value = np.full(n, number, np.uint64)
         for k, place in enumerate(mask):
             value += hashes[place : place + n] * PLACE[k]
@@ -49,7 +64,7 @@ def _seeded(id_type: str, cells=None):
             for row, data, ends in chunks(batch.column("text")):
                 hashes, bounds = words(data, ends, PUNCTUATION)
                 at, seeds = [], []
-                for where, value in seeds_of(hashes, bounds):
+                for where, value in seeds_of(hashes, bounds, of_items=cells is None):
                     if cells is not None:
                         held = may_hold(cells.value, value)
                         where, value = where[held], value[held]
@@ -85,26 +100,27 @@ def _seeded(id_type: str, cells=None):
 def aligned(near: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, int]:
     """Which words of the item stand in ``near`` in the same order, and how far the first of them is moved.
 
-    ``near`` holds what stands where the item may lie, with SHIFT more words on both sides; a word may be
+    ``near`` holds what stands where the item may lie, with a few more words on both sides; a word may be
     moved by as many.
     """
-    equal = np.lib.stride_tricks.sliding_window_view(near, 2 * SHIFT + 1) == item[:, None]
-    best = np.zeros((len(item) + 1, 2 * SHIFT + 1), np.int32)  # most words in order so far, by how far the last may be moved
+    shift = (len(near) - len(item)) // 2
+    equal = np.lib.stride_tricks.sliding_window_view(near, 2 * shift + 1) == item[:, None]
+    best = np.zeros((len(item) + 1, 2 * shift + 1), np.int32)  # most words in order so far, by how far the last may be moved
     for i, row in enumerate(equal):
         longest = best[i] + row
         np.maximum(longest[:-1], best[i, 1:], out=longest[:-1])
         np.maximum.accumulate(longest, out=best[i + 1])
-    found, moved = np.zeros(len(item), bool), SHIFT
-    i, k = len(item), 2 * SHIFT
+    found, moved = np.zeros(len(item), bool), shift
+    i, k = len(item), 2 * shift
     while i and best[i, k]:
         if k and best[i, k - 1] == best[i, k]:
             k -= 1
-        elif k < 2 * SHIFT and best[i - 1, k + 1] == best[i, k]:
+        elif k < 2 * shift and best[i - 1, k + 1] == best[i, k]:
             i, k = i - 1, k + 1
         else:
             i, moved = i - 1, k
             found[i] = best[i + 1, k] > best[i, k]
-    return found, moved - SHIFT
+    return found, moved - shift
 
 
 def _compare(similarity: float):
@@ -120,7 +136,8 @@ def _compare(similarity: float):
                 least = similarity * min(len(item), LONG_RUN)
                 n_equal = None
                 if np.isin(item, here).sum() >= least:
-                    found, moved = aligned(near, item)
+                    spare = SHIFT - min(SHIFT, len(item) // 5)
+                    found, moved = aligned(near[spare : len(near) - spare], item)
                     total = np.concatenate([[0], np.cumsum(found)])
                     if total[-1] >= similarity * len(item) or len(item) > LONG_RUN and (total[LONG_RUN:] - total[:-LONG_RUN]).max() >= least:
                         n_equal = int(total[-1])
@@ -138,9 +155,9 @@ def find_leaks(
 
     Words are runs of letters and digits, whatever their case.  A document holds an item if, somewhere,
     at least ``similarity`` of the item's words, or of any LONG_RUN of them in a row, stand in their order,
-    none moved by more than SHIFT words.  ``start`` is the word at which the item begins (negative if its
-    beginning is cut off), ``n_words`` its length and ``n_equal`` the words that agree.  Items of fewer than five words are too short to be told from common phrases and
-    never match; null or empty texts hold nothing; rows with a null id are left out.
+    none moved by more than SHIFT words or a fifth of the item's length.  ``start`` is the word at which the item begins (negative if its
+    beginning is cut off), ``n_words`` its length and ``n_equal`` the words that agree.  Items of fewer than LEAST_WORDS words can't be told from
+    common phrases, so only a text of the same words and no others holds them; null or empty texts hold nothing; rows with a null id are left out.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     items = items.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")).where("id is not null").distinct()

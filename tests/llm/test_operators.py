@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import collections
 import hashlib
+import itertools
 import random
 import re
 import zlib
@@ -149,6 +150,24 @@ def test_leaks_of_long_passages_and_with_added_or_dropped_words(spark):
     assert got == {(0, 0): (43, 59, 45), (1, 1): (50, 40, 40), (2, 2): (50, 40, 39), (4, 4): (50, 16, 16)}
 
 
+def test_leaks_of_short_items(spark):
+    draw = random.Random(13)
+    items = {n: prose(draw, n) for n in (1, 3, 4, 5, 6, 9, 10, 14)}
+    rows, expected = [], set()
+    for n, words in items.items():
+        for altered in itertools.combinations(range(n), n // 5):
+            own = " ".join("zz" if k in altered else w for k, w in enumerate(words))
+            if n < 5:
+                rows.append(own)
+                expected.add((len(rows) - 1, n))
+            rows.append(f"{' '.join(prose(draw, 9))} {own} {' '.join(prose(draw, 9))}")
+            if n >= 5:
+                expected.add((len(rows) - 1, n))
+    docs = spark.createDataFrame([(i, t, None, None, None, None) for i, t in enumerate(rows)], DOCS)
+    bench = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, bench).collect()} == expected
+
+
 def test_pipeline_stages_judge_rows_with_repeated_or_missing_ids(spark, tmp_path):
     draw = random.Random(12)
     a, b, c, d, item = (" ".join(prose(draw, 40)) for _ in range(5))
