@@ -384,14 +384,14 @@ def add_albums(t, parsed=None, status=None) -> WriteResult:
     items = _collaborators_ok(
         items.join(ismns, "_ismn", "left").join(titles, ["actor_id", "_title"], "left"), ["request_id", "_pos"], t
     )
-    song_rules = [("new_song_shape", F.col("_shape_ok"))] + song_rules(
+    item_rules = [("new_song_shape", F.col("_shape_ok"))] + song_rules(
         F.col("_ismn"), F.col("_title"), F.col("_genre"), F.col("_duration"), F.col("_release"), F.col("_explicit"), F.col("_collabs"), "new_song_"
     ) + [
         ("new_song_collaborators", F.col("_collab_ok")),
         ("new_song_ismn_taken", F.col("_ismn_taken").isNull()),
         ("new_song_title_taken", F.col("_title_taken").isNull()),
     ]
-    items = items.withColumn("_item_reason", R.first_failure(song_rules))
+    items = items.withColumn("_item_reason", R.first_failure(item_rules))
     per_req = items.groupBy("request_id").agg(
         F.min(F.struct(F.col("_item_reason").isNull().alias("ok"), F.col("_pos"), F.col("_item_reason"))).alias("_first_bad"),
         F.count(F.lit(1)).alias("_n_new"),
