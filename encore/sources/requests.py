@@ -13,9 +13,26 @@ from pyspark.sql import functions as F
 
 # Fixed words that start a route; any other first segment is a parameter (a play).
 ROUTE_WORDS = (
-    "user consumer artist song album playlist card subscription publisher ban comment unban "
-    "report top10 song_info artist_info playlist_info comment_info subscription_info"
-).split()
+    "user",
+    "consumer",
+    "artist",
+    "song",
+    "album",
+    "playlist",
+    "card",
+    "subscription",
+    "publisher",
+    "ban",
+    "comment",
+    "unban",
+    "report",
+    "top10",
+    "song_info",
+    "artist_info",
+    "playlist_info",
+    "comment_info",
+    "subscription_info",
+)
 
 # Required body keys per route template.
 REQUIRED_KEYS: dict[str, tuple[str, ...]] = {
@@ -49,8 +66,10 @@ def parse_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
     """The request log with route, arg1, arg2, body_v (VARIANT), json_ok, missing_fields.
 
     All work is per row (projections only), so this stays inside one codegen stage
-    after the de-duplicating shuffle.
+    after the de-duplicating shuffle.  Of repeated keys in an object the last one counts,
+    which the session is set to.
     """
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     df = unique_requests(requests) if dedupe else requests
     rest = F.regexp_extract(F.col("path"), r"^/api/?(.*)$", 1)
     segs = F.split(rest, "/")
@@ -61,14 +80,13 @@ def parse_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
     head = F.when(is_word, first).otherwise(F.lit("<>"))
     route = F.concat(F.col("method"), F.lit(" /"), head, F.repeat(F.lit("/<>"), n - 1))
     body = F.col("body")
-    trimmed = F.trim(body, F.lit(" \t\r\n"))
-    v = F.try_parse_json(trimmed)
-    # The parser stops after the first value; as a list, text that follows it shows.
-    listed = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
-    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
-    is_object = (
-        trimmed.startswith("{") & trimmed.endswith("}") & F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)) & alone
-    )
+    # The parser stops after the first value.  So the body is read as the first item of a list, and
+    # its own digest, which it can't hold itself, must come second and last.
+    digest = F.md5(body)
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), digest, F.lit('"]')))
+    v = F.try_variant_get(listed, "$[0]", "variant")
+    alone = F.try_variant_get(listed, "$[1]", "string").eqNullSafe(digest) & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)) & alone
     json_ok = body.isNull() | is_object
     keys = F.json_object_keys(body)
     missing = F.lit([]).cast("array<string>")

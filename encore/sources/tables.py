@@ -6,8 +6,13 @@ columns are missing or of another type fails the scan instead of yielding NULLs.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyarrow import fs
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -128,8 +133,6 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 TABLE_NAMES = tuple(SCHEMAS)
-#: Files whose footers are read side by side.
-FOOTERS_AT_ONCE = 16
 
 
 class SchemaMismatch(ValueError):
@@ -144,17 +147,58 @@ def _strip(dtype: T.DataType) -> str:
 def verify_schema(spark: SparkSession, path: str, name: str) -> None:
     """Fail when a Parquet file at ``path`` misses a declared column or types it differently.
 
-    Only the file footers are read, those of a folder's files side by side.  Extra stored
-    columns are allowed and never scanned.
+    Extra stored columns are allowed and never scanned.  A folder of files costs two jobs, however
+    many there are: Spark merges the files' schemas, which fails where types differ, and tasks
+    look for the declared columns in each footer.  In storage that only Spark can open, a column
+    counts as present if any file has it.
     """
     whole = spark.read.parquet(path)
-    _compare(name, path, whole.schema)
     files = whole.inputFiles()
     if len(files) > 1:
-        reader = spark.read.option("basePath", path)
-        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
-            for file, schema in zip(files, pool.map(lambda f: reader.parquet(f).schema, files)):
-                _compare(name, file, schema)
+        try:
+            whole = spark.read.option("mergeSchema", "true").parquet(path)
+        except (PySparkException, Py4JJavaError) as error:
+            raise SchemaMismatch(f"{name}: the files in {path} differ in a column's type: {error}") from error
+    _compare(name, path, whole.schema)
+    if len(files) > 1 and _opens(files[0]):
+        slices = min(len(files), spark.sparkContext.defaultParallelism * 4)
+        listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(slices)
+        missing = listed.mapInArrow(_missing_columns(_leaf_paths(SCHEMAS[name])), "file string, column string").first()
+        if missing:
+            raise SchemaMismatch(f"{name}: column {missing.column} is missing in {missing.file}")
+
+
+def _opens(file: str) -> bool:
+    try:
+        fs.FileSystem.from_uri(file)
+    except pa.ArrowException:
+        return False
+    return True
+
+
+def _leaf_paths(schema: T.StructType) -> list[str]:
+    """Columns, and the fields of those that are structs, as Parquet footers name them."""
+    out = []
+    for field in schema.fields:
+        inner = _leaf_paths(field.dataType) if isinstance(field.dataType, T.StructType) else []
+        out += [f"{field.name}.{x}" for x in inner] or [field.name]
+    return out
+
+
+def _missing_columns(declared: list[str]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for file in batch.column("file").to_pylist():
+                system, path = fs.FileSystem.from_uri(file)
+                with system.open_input_file(path) as source:
+                    stored = pq.ParquetFile(source).schema
+                    paths = [stored.column(i).path + "." for i in range(len(stored))]
+                found += [(file, c) for c in declared if not any(p.startswith(c + ".") for p in paths)]
+            yield pa.RecordBatch.from_pydict({"file": [f for f, _ in found], "column": [c for _, c in found]}, batch_schema)
+
+    batch_schema = pa.schema([("file", pa.string()), ("column", pa.string())])
+    return run
 
 
 def _compare(name: str, path: str, schema: T.StructType) -> None:
