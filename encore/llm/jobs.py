@@ -4,7 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.llm import bpe, decontaminate, jaccard_join, main_text, shards, token_files, toxicity, url_rules, vector_dedup, warc
+from encore.llm import (
+    bpe,
+    decontaminate,
+    jaccard_join,
+    main_text,
+    quality_rules,
+    resampling,
+    shards,
+    token_files,
+    toxicity,
+    url_rules,
+    vector_dedup,
+    warc,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +72,13 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def write_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Place and checksum of every document's ids, as read back from the files of ids."""
     return token_files.token_file_report(_table(spark, folder, "documents"))
+
+
+def draw_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of every document by how much it is written like the benchmark's texts, and the drawn tenth."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document's text, and whether the quality rules keep it."""
+    return quality_rules.judge_documents(_table(spark, folder, "documents"))
