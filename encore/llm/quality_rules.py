@@ -35,7 +35,7 @@ TOLERANCE = {
     "word_length": (2.0, 2.0),
     "symbols_a_word": (0.15, None),
     "repeated_lines": (0.5, None),
-    "repeated_words": (0.4, None),
+    "repeated_words": (0.45, None),
 }
 
 
