@@ -135,20 +135,21 @@ def judge_documents(docs: DataFrame, groups: tuple[str, ...] = ("lang", "source"
     Every row gets a row, repeated ones too.  Null and empty texts fail the fixed rules; null
     groups are groups like others.  ``groups`` go from the widest to the narrowest.
     """
-    names = [f"_group{i}" for i in range(len(groups))]
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *[F.col(g).alias(n) for g, n in zip(groups, names)])
+    names = [f"_group{i}" for i in range(len(groups) + 1)]  # the first holds all texts
+    keys = [F.lit(0), *[F.col(g) for g in groups]]
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *[k.alias(n) for k, n in zip(keys, names)])
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     measured = cut(measure_texts(rows).drop("text").withColumn("base_failed", failed), "quality")
     sketches = cut(sketch(measured.where(~F.col("base_failed")), names), "sketches")
     judged = measured
-    for depth in range(len(names), -1, -1):
+    for depth in range(len(names), 0, -1):
         found = limits(sketches, names[:depth]).select(
             *[F.col(n).alias(f"_of{n}") for n in names[:depth]], F.struct("texts", "limits").alias(f"_limits{depth}")
         )
-        same = reduce(lambda a, b: a & b, [F.col(n).eqNullSafe(F.col(f"_of{n}")) for n in names[:depth]], F.lit(True))
+        same = reduce(lambda a, b: a & b, [F.col(n).eqNullSafe(F.col(f"_of{n}")) for n in names[:depth]])
         judged = judged.join(found, same, "left").drop(*[f"_of{n}" for n in names[:depth]])
-    enough = [F.when(F.col(f"_limits{d}.texts") >= LEAST_TEXTS, F.col(f"_limits{d}.limits")) for d in range(len(names), 0, -1)]
-    usual = judged.withColumn("_usual", F.coalesce(*enough, F.col("_limits0.limits")))
+    enough = [F.when(F.col(f"_limits{d}.texts") >= LEAST_TEXTS, F.col(f"_limits{d}.limits")) for d in range(len(names), 1, -1)]
+    usual = judged.withColumn("_usual", F.coalesce(*enough, F.col("_limits1.limits")))
     fits = reduce(lambda a, b: a & b, [value.between(F.col("_usual")[m]["least"], F.col("_usual")[m]["most"]) for m, value in _measures().items()])
     return usual.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
