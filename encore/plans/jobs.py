@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.functions.status import user_roles as _user_roles
-from encore.operators import accounts, billing, catalog, comments, ingest, listening, logins, purchases, quality, traffic, validation
+from encore.operators import accounts, billing, catalog, comments, ingest, listening, logins, purchases, quality, relational, traffic, validation
 from encore.plans import batch, export
 from encore.plans.store import store, store_frames, store_result
 from encore.session import scratch_path
@@ -171,6 +171,11 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_foreign_keys(_t(spark, root))
 
 
+def build_service_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded and rejected rows of each relational table; the tables are written to a fresh folder."""
+    return relational.build_service_tables(_t(spark, root), scratch_path(spark, "service-tables"))
+
+
 def parse_request_log(spark: SparkSession, root: str) -> DataFrame:
     return _parse_request_log(_t(spark, root).requests)
 
