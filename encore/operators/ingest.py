@@ -70,7 +70,7 @@ def _with_new_ids(judged: DataFrame, start: int, out: str) -> DataFrame:
     return judged.join(ids.select("request_id", out), "request_id", "left")
 
 
-def _salt() -> F.Column:
+def account_salt() -> F.Column:
     """32 lower-case hex characters derived from the request, so task retries agree."""
     return F.substring(F.sha2(F.concat_ws("|", F.lit("salt"), F.col("request_id").cast("string"), F.col("requested_at").cast("string")), 256), 1, 32)
 
@@ -107,7 +107,7 @@ def _account_claims() -> F.Column:
 
 def _account_rows(judged: DataFrame, start: int, pepper: str) -> DataFrame:
     out = _with_new_ids(judged, start, "user_id")
-    salt = F.when(F.col("accepted"), _salt())
+    salt = F.when(F.col("accepted"), account_salt())
     return out.withColumn("password_salt", salt).withColumn(
         "password_hash", F.when(F.col("accepted"), password_hash(F.col("_password"), F.col("password_salt"), pepper))
     )

@@ -294,8 +294,8 @@ def validate_request_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_request_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Rejections of the whole batch; the new table states are in the operator's result."""
-    return batch.apply_request_batch(_t(spark, root)).rejected
+    """Refused requests of the whole log; the tables' new states are written beside them."""
+    return store(batch.apply_request_batch(_t(spark, root)), scratch_path(spark, "apply_request_batch"))
 
 
 def export_tables(spark: SparkSession, root: str) -> DataFrame:
