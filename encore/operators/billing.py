@@ -93,3 +93,35 @@ def subscription_overlap_audit(t) -> DataFrame:
         "second_id",
         F.expr("timestampdiff(SECOND, greatest(s1, s2), least(e1, e2))").cast("bigint").alias("overlap_seconds"),
     )
+
+
+def premium_churn_by_month(t, as_of: str = AS_OF) -> DataFrame:
+    """Premium members at each month's first instant, and how many were gained, won back and lost during it.
+
+    A subscription, with its minute of grace, is laid out over the firsts of months that it covers,
+    and overlapping ones of a consumer count once.  Who is gained or lost then shows between a
+    consumer's neighbouring firsts.  The last month is the last one that ended by ``as_of``.
+    """
+    start, end = F.col("start_time"), F.col("end_time") + grace() - F.expr("INTERVAL 0.000001 SECOND")
+    opening = F.trunc(F.to_date(start), "MM")
+    first = F.when(start == opening.cast("timestamp_ntz"), opening).otherwise(F.add_months(opening, 1))
+    last = F.trunc(F.to_date(end), "MM")
+    firsts = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+    members = t.subscriptions.select(F.col("consumers_users_id").alias("consumer"), F.explode(firsts).alias("day")).distinct()
+    own = Window.partitionBy("consumer").orderBy("day")
+    moves = members.withColumns({"before": F.lag("day").over(own), "after": F.lead("day").over(own)})
+    came = ~(F.col("before") == F.add_months("day", -1)).eqNullSafe(True)
+    left = ~(F.col("after") == F.add_months("day", 1)).eqNullSafe(True)
+    counts = moves.groupBy("day").agg(
+        F.count(F.lit(1)).alias("at_start"), F.count_if(left).alias("lost"), F.count_if(came).alias("came"),
+        F.count_if(came & F.col("before").isNotNull()).alias("back"),
+    )
+    span = t.subscriptions.agg(F.trunc(F.to_date(F.min("start_time")), "MM").alias("from"))
+    until = F.add_months(F.trunc(F.to_date(_ts(as_of)), "MM"), -1)
+    months = span.select(F.explode(F.when(F.col("from") <= until, F.sequence("from", until, F.expr("INTERVAL 1 MONTH")))).alias("day"))
+    arrivals = counts.select(F.add_months("day", -1).alias("day"), F.col("came").alias("gained"), F.col("back").alias("returned"))
+    joined = months.join(counts.select("day", "at_start", "lost"), "day", "left").join(arrivals, "day", "left").na.fill(0)
+    return joined.select(
+        F.year("day").alias("year"), F.month("day").alias("month"), "at_start", "gained", "returned", "lost",
+        F.when(F.col("at_start") > 0, F.col("lost") / F.col("at_start")).alias("churn_rate"),
+    )

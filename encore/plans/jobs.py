@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.functions.status import user_roles as _user_roles
-from encore.operators import accounts, billing, catalog, comments, ingest, listening, logins, purchases, quality, relational, traffic, validation
+from encore.operators import accounts, billing, catalog, comments, ingest, listening, logins, purchases, quality, relational, royalties, suggestions, traffic, validation
 from encore.plans import batch, export
 from encore.plans.store import store, store_frames, store_result
 from encore.session import scratch_path
@@ -334,3 +334,37 @@ def register_admins(spark: SparkSession, root: str) -> DataFrame:
     """Administrator accounts for the staff tool's sign-up requests (table ``admin_signups``)."""
     signups = spark.read.parquet(f"{root}/admin_signups.parquet").dropDuplicates(["id"]).withColumnRenamed("id", "request_id")
     return store(ingest.register_admins(_t(spark, root), signups), scratch_path(spark, "register_admins"))
+
+
+def royalty_statements(spark: SparkSession, root: str) -> DataFrame:
+    return royalties.royalty_statements(_t(spark, root))
+
+
+def next_song_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    return suggestions.next_song_suggestions(_t(spark, root))
+
+
+def song_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return suggestions.song_recommendations(_t(spark, root))
+
+
+def premium_churn_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return billing.premium_churn_by_month(_t(spark, root))
+
+
+def playlist_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Playlists created and deleted per day (table ``playlist_events``)."""
+    schema = "id long, event_time timestamp_ntz, action string, playlists_id long, consumers_users_id long"
+    return catalog.playlist_churn(spark.read.schema(schema).parquet(f"{root}/playlist_events.parquet"))
+
+
+def album_info(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.album_info(_t(spark, root))
+
+
+def ban_effect_report(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.ban_effect_report(_t(spark, root))
+
+
+def new_address_logins_stream(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.new_address_logins_stream(spark, root)

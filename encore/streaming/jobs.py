@@ -12,18 +12,22 @@ row per key across batches.
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from encore.functions.plays import consumer_ids
-from encore.operators.listening import rank_top10
+from encore.operators.logins import NO_ADDRESS, verify_logins
 from encore.operators.traffic import quota_windows
 from encore.session import scratch_path
 from encore.sources.requests import parse_requests
-from encore.sources.tables import SCHEMAS, read_table
+from encore.sources.tables import SCHEMAS, Tables, read_table
 
 
 def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -153,40 +157,63 @@ def daily_song_plays_stream(spark: SparkSession, root: str, run: StreamRun | Non
     return _latest(changes, ["song_id", "day"]).select("song_id", "day", "plays")
 
 
+TOP10_STATE = "songs array<bigint>, counts array<bigint>, last_play string"
+TOP10_ROWS = "consumer_id bigint, position smallint, songs_id bigint, stream_count bigint, last_updated string"
+
+
+def _refresh_top10(key: tuple, plays: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add new plays to a listener's counts and give the new top ten, once there are ten songs.
+
+    Ties go to the lower song id.  Times are texts, which sort as the times do.
+    """
+    songs, counts, last = state.get if state.exists else ([], [], "")
+    held = dict(zip(songs, counts))
+    for batch in plays:
+        for song, n in batch["songs_id"].value_counts().items():
+            held[song] = held.get(song, 0) + n
+        last = max(last, batch["stream_time"].max())
+    state.update(([int(s) for s in held], [int(n) for n in held.values()], last))
+    if len(held) >= 10:
+        top = heapq.nsmallest(10, held.items(), key=lambda x: (-x[1], x[0]))
+        yield pd.DataFrame(
+            {"consumer_id": key[0], "position": range(1, 11), "songs_id": [s for s, _ in top], "stream_count": [n for _, n in top], "last_updated": last}
+        )
+
+
 def top10_incremental(spark: SparkSession, root: str, run: StreamRun | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Every listener's top ten kept current from the play stream.
 
-    Per (consumer, song) counts and latest play time are running totals in the
-    state store.  After each micro-batch, only consumers with new plays are
-    re-ranked: their changed counts are merged with their earlier counts from the
-    counts change log, and their new top ten is written for that batch.  Other
-    consumers' lists are left alone.  Returns the current top-10 table.
+    The state store keeps each listener's counts by song.  A micro-batch touches the listeners
+    with new plays alone: their counts grow and their new top tens are written for
+    that batch, while all other lists stay as they are.  Returns the current top-10 table.
     """
     run = run or StreamRun.fresh(spark, "top10_incremental")
-    counts = (
-        _counted_play_stream(spark, root, files_per_trigger)
-        .groupBy("consumers_users_id", "songs_id")
-        .agg(F.count(F.lit(1)).alias("stream_count"), F.max("stream_time").alias("last_play"))
-    )
-    counts_path, top_path = f"{run.output}/counts", f"{run.output}/top10"
+    plays = _counted_play_stream(spark, root, files_per_trigger).select("consumers_users_id", "songs_id", F.col("stream_time").cast("string"))
+    tops = plays.groupBy("consumers_users_id").applyInPandasWithState(_refresh_top10, TOP10_ROWS, TOP10_STATE, "update", GroupStateTimeout.NoTimeout)
+    _run(tops.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{run.output}/top10")), run)
+    written = _read_or_empty(spark, f"{run.output}/top10", TOP10_ROWS)
+    return _latest(written, ["consumer_id"]).withColumn("last_updated", F.col("last_updated").cast("timestamp_ntz"))
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        session = df.sparkSession
-        df.write.mode("overwrite").parquet(f"{counts_path}/batch_id={batch_id}")
-        log = session.read.parquet(counts_path).filter(F.col("batch_id") <= batch_id)
-        changed = df.select("consumers_users_id").distinct()
-        current = _latest(log.join(changed, "consumers_users_id", "left_semi"), ["consumers_users_id", "songs_id"])
-        rank_top10(current).write.mode("overwrite").parquet(f"{top_path}/batch_id={batch_id}")
-        # A consumer that no longer reaches ten songs cannot occur: counts only grow.
-
-    _run(counts.writeStream.outputMode("update").foreachBatch(write), run)
-    tops = _read_or_empty(
-        spark, top_path, "consumer_id bigint, position smallint, songs_id bigint, stream_count bigint, last_updated timestamp_ntz"
-    )
-    latest = tops.withColumn("_last", F.max("batch_id").over(Window.partitionBy("consumer_id")))
-    return latest.filter(F.col("batch_id") == F.col("_last")).select(
-        "consumer_id", "position", "songs_id", "stream_count", "last_updated"
-    )
+
+# ---------------------------------------------------------------- logins
+
+
+def new_address_logins_stream(spark: SparkSession, root: str, run: StreamRun | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Each account's first successful login from every client address, from the request log as a stream.
+
+    The state store keeps the earliest login of each account and address for good, so a login that
+    arrives late may still take its place and repeated rows change nothing.  A micro-batch writes the
+    accounts and addresses that it touched.  Returns the current table.
+    """
+    run = run or StreamRun.fresh(spark, "new_address_logins_stream")
+    static = Tables(spark, root)
+    parsed = parse_requests(table_stream(spark, root, "requests", files_per_trigger), dedupe=False)
+    logins = verify_logins(static, parsed).where((F.col("outcome") == "ok") & (F.col("ip") != NO_ADDRESS))
+    first = logins.groupBy("user_id", "ip").agg(F.min(F.struct("requested_at", "request_id")).alias("first"))
+    rows = first.select("user_id", "ip", "first.request_id", F.col("first.requested_at").alias("login_time"))
+    _run(rows.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{run.output}/logins")), run)
+    written = _read_or_empty(spark, f"{run.output}/logins", "user_id bigint, ip string, request_id bigint, login_time timestamp_ntz")
+    return _latest(written, ["user_id", "ip"])
 
 
 # ---------------------------------------------------------------- request quotas
