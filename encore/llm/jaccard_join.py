@@ -33,7 +33,7 @@ MET_PART = 10
 MET_PART_LARGE = 4
 #: A shingle is common if so many texts hold it among COMMON_WINDOW shingles in a row; common ones count as long lists.
 COMMON_TEXTS = 3
-COMMON_WINDOW = 4_000_000
+COMMON_WINDOW = 1_000_000
 #: Shingles of the texts that one task searches; larger groups are searched in pairs of blocks.
 BLOCK_SHINGLES = 2_000_000
 #: Packed sets that are looked at together.

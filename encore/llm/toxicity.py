@@ -297,15 +297,15 @@ def train(docs: DataFrame, labels: DataFrame, rows_of_each: int = TRAINING_ROWS)
     return fit(rows["text"].tolist(), rows["toxic"].to_numpy())
 
 
-def score_texts(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
-    """``docs`` with the toxicity ``_score`` (0 to 1) of each whole text; null counts as empty."""
+def score_texts(docs: DataFrame, model: Model, text_col: str = "text", score_col: str = "_score") -> DataFrame:
+    """``docs`` with the toxicity (0 to 1) of each whole text as ``score_col``; null counts as empty."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(np.concatenate([np.zeros(0), *(sent.value.score(run) for run in runs(texts.fillna("")))]))
 
-    return docs.withColumn("_score", score(text_col))
+    return docs.withColumn(score_col, score(text_col))
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 WHITE_SPACE = bytes([32, *range(9, 14)])
 #: Every ASCII character that is neither a letter nor a digit.
 PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 250_000
 
 
 def scramble(x: np.ndarray) -> np.ndarray:

@@ -172,13 +172,14 @@ def test_pipeline_stages_judge_rows_with_repeated_or_missing_ids(spark, tmp_path
     draw = random.Random(12)
     a, b, c, d, item = (" ".join(prose(draw, 40)) for _ in range(5))
     rows = [(5, a), (5, a), (5, b), (7, a), (None, b), (None, c), (None, c), (8, d), (8, item), (None, item), (None, d + " " + item)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3).selectExpr("*", "'own' AS row_key", "2 AS _score", "3 AS place")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     in_order = lambda rows: sorted(rows, key=str)
     kept = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path))
-    assert in_order(map(tuple, kept.collect())) == in_order([(5, a), (5, b), (None, c), (8, d), (8, item), (None, d + " " + item)])
+    assert in_order(tuple(r)[:2] for r in kept.collect()) == in_order([(5, a), (5, b), (None, c), (8, d), (8, item), (None, d + " " + item)])
     clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
-    assert in_order(map(tuple, clean.collect())) == in_order(r for r in rows if item not in r[1])
+    assert in_order(tuple(r)[:2] for r in clean.collect()) == in_order(r for r in rows if item not in r[1])
+    assert kept.columns == clean.columns == docs.columns and {tuple(r)[2:] for r in kept.collect()} == {("own", 2, 3)}
 
 
 def test_vectors_equal_brute_force(spark):
