@@ -17,28 +17,38 @@ from encore.session import cut
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the model, learned from the labelled ones, doesn't judge toxic."""
     model = toxicity.train(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet"))
-    return toxicity.score_texts(docs, model).where(F.col("_score") < toxicity.THRESHOLD).drop("_score")
+    score = _free_name(docs, "score")
+    return toxicity.score_texts(docs, model, score_col=score).where(F.col(score) < toxicity.THRESHOLD).drop(score)
 
 
-def _with_keys(docs: DataFrame) -> DataFrame:
-    """The documents, each row with a ``row_key`` of its own, as ids may repeat or be missing; written, so that keys stay the same."""
-    return cut(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+def _free_name(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't have."""
+    while name.lower() in map(str.lower, docs.columns):
+        name = f"_{name}"
+    return name
+
+
+def _with_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents, each row with a key of its own, as ids may repeat or be missing, and the key's column; written, so that keys stay the same."""
+    key = _free_name(docs, "row_key")
+    return cut(docs.withColumn(key, F.monotonically_increasing_id()), "keyed"), key
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each group of near-copies, the one with the least id; rows without an id come last."""
-    keyed = _with_keys(docs)
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    keyed, key = _with_keys(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("key"))
     groups = jaccard_join.group_near_copies(keyed.select(order.alias("place"), "text"), id_col="place")
-    copies = groups.where("place.row_key <> component_id.row_key").select("place.row_key")
-    return keyed.join(copies, "row_key", "left_anti").select(docs.columns)
+    copies = groups.where("place.key <> component_id.key").select(F.col("place.key").alias(key))
+    return keyed.join(copies, key, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    keyed = _with_keys(docs)
-    leaks = decontaminate.find_leaks(keyed, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col="row_key")
-    return keyed.join(leaks.select("row_key").distinct(), "row_key", "left_anti").select(docs.columns)
+    keyed, key = _with_keys(docs)
+    rows = keyed.select(key, "text")
+    leaks = decontaminate.find_leaks(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col=key)
+    return keyed.join(leaks.select(key).distinct(), key, "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
