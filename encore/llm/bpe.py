@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from encore.llm.storage import lean
+
 END = "</w>"
 END_MARK = ""
 SPLIT_BY_LIBRARY = ""
@@ -286,7 +288,7 @@ def encode_documents(
 
     rows = docs.select(id_col, *keep, F.col(text_col).alias("_text"))
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1]]
-    return rows.mapInArrow(run, ", ".join([*fields, "ids binary", "decoded string"]))
+    return rows.mapInArrow(lean(run), ", ".join([*fields, "ids binary", "decoded string"]))
 
 
 def encoding_digests(docs: DataFrame, path: str | None = None) -> DataFrame:

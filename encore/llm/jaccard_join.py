@@ -22,6 +22,7 @@ from pyspark.sql import Window as W
 
 from encore.llm.cells import broadcast_cells, may_hold
 from encore.llm.links import components
+from encore.llm.storage import lean
 from encore.llm.word_hashes import WHITE_SPACE, chunks, scramble, shingles, words
 from encore.session import cut
 
@@ -261,7 +262,7 @@ def _deal_out(rows: DataFrame, common: DataFrame, named: DataFrame) -> DataFrame
     ``component`` names a group that holds every text that this one may be linked to, ``near`` the text
     that stands for most of the short lists on which it meets others.
     """
-    lists = rows.mapInArrow(_short_lists(broadcast_cells(common, "common")), "list bigint, node bigint, met bigint")
+    lists = rows.mapInArrow(lean(_short_lists(broadcast_cells(common, "common"))), "list bigint, node bigint, met bigint")
     around = W.partitionBy("list")
     entries = lists.select("*", F.min("node").over(around).alias("leader"), F.max("node").over(around).alias("last"))
     met = F.coalesce("met", (F.col("leader") != F.col("last")).cast("long"))
@@ -279,7 +280,7 @@ def _deal_out_large(sets: DataFrame, common: DataFrame, named: DataFrame) -> Dat
     Each text leaves the leaders with whom it shares fewest lists, up to less than half of the lists that
     it shares with any text it is linked to.  Two linked texts so keep at least one list in common.
     """
-    lists = sets.mapInArrow(_packed_lists(broadcast_cells(common, "common")), "list bigint, node bigint")
+    lists = sets.mapInArrow(lean(_packed_lists(broadcast_cells(common, "common"))), "list bigint, node bigint")
     around = W.partitionBy("list")
     entries = lists.select("node", F.min("node").over(around).alias("leader"), F.max("node").over(around).alias("last"))
     entries = cut(entries.where("leader <> last").groupBy("node", "leader").agg(F.count("*").alias("met")), "entries")
@@ -316,7 +317,7 @@ def _split_large(dealt: DataFrame, sets: DataFrame, named: DataFrame) -> DataFra
         before = held
         inside = dealt.join(large.select("component"), "component", "left_semi")
         near = cut(sets.join(inside.select("node", "near"), "node").repartitionByRange("near", "node").sortWithinPartitions("near", "node"), "large")
-        common = cut(near.select("shingles").mapInArrow(_common_around, "common bigint"), "common")
+        common = cut(near.select("shingles").mapInArrow(lean(_common_around), "common bigint"), "common")
         again = _deal_out_large(near.select("shingles"), common, named)
         dealt = cut(dealt.join(large.select("component"), "component", "left_anti").unionByName(again), "dealt")
 
@@ -331,7 +332,7 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = dict(rows.dtypes)["id"]
-    described = cut(rows.mapInArrow(_describe, f"id {id_type}, n bigint, node bigint, check bigint, common bigint"), "shingles")
+    described = cut(rows.mapInArrow(lean(_describe), f"id {id_type}, n bigint, node bigint, check bigint, common bigint"), "shingles")
     texts = described.where("n is not null").drop("common")
     named = texts.where("n > 0").groupBy("node", "check", "n").agg(F.min("id").alias("least"))
 
@@ -339,7 +340,7 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     dealt = dealt.join(_sizes(dealt).where("texts > 1"), "component", "left_semi")
     place = rows.select(F.xxhash64("id").alias("place"), "text")
     places = broadcast_cells(dealt.select(F.xxhash64("least").alias("place")), "place")
-    sets = place.mapInArrow(_sets_of(places), "node bigint, shingles binary")
+    sets = place.mapInArrow(lean(_sets_of(places)), "node bigint, shingles binary")
     sets = cut(sets.join(dealt.select("node"), "node", "left_semi"), "sets")
     dealt = _split_large(dealt, sets, named)
 

@@ -1,7 +1,10 @@
-"""Files that tasks write and read themselves, in storage that all executors share."""
+"""What tasks share: files in storage that all executors reach, and memory that is given back."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyarrow import fs
 
 
@@ -10,3 +13,13 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     system, path = fs.FileSystem.from_uri(uri)
     system.create_dir(path, recursive=True)
     return system, path
+
+
+def lean(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task over Arrow batches that gives unused memory back when it ends, as Python workers wait for the next one with what they hold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run

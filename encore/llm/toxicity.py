@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -303,7 +304,9 @@ def score_texts(docs: DataFrame, model: Model, text_col: str = "text", score_col
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.concatenate([np.zeros(0), *(sent.value.score(run) for run in runs(texts.fillna("")))]))
+        found = pd.Series(np.concatenate([np.zeros(0), *(sent.value.score(run) for run in runs(texts.fillna("")))]))
+        pa.default_memory_pool().release_unused()  # workers wait for the next task with what they hold
+        return found
 
     return docs.withColumn(score_col, score(text_col))
 
