@@ -31,6 +31,10 @@ END = b"\r\n\r\n"
 SPLIT_BYTES = 16 << 20
 #: Bytes read past a range at first, as its last header may end there; longer headers are read on.
 HEADER_BYTES = 1 << 16
+#: Bytes of records read at once.
+READ_BYTES = 1 << 20
+#: No length with more digits fits a file.
+DIGITS = 18
 FIELD = re.compile(rb"([A-Za-z-]+): ([^\r\n]*)\r\n")
 
 
@@ -80,9 +84,17 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
     return cut(rows.join(kept, "digest", "left").mapInArrow(write, "file string, size bigint"), "archives")
 
 
+def _number(field: bytes | None) -> int | None:
+    """A header's count of bytes; null if it is missing, no number or beyond any file's size."""
+    return int(field) if field and field.isdigit() and len(field) <= DIGITS else None
+
+
 def _candidates(folder: str):
-    """Every place in a range of an archive where a record may start."""
-    schema = "file string, part int, at bigint, next bigint, leaves bigint, id string, type string, refers_to string, digest string, length bigint"
+    """Every place in a range of an archive where a record may start, and where that record would end.
+
+    Only headers are read here: a page may hold any number of false ones, of any stated length.
+    """
+    schema = "file string, part int, at bigint, next bigint, leaves bigint"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, _ = open_folder(folder)
@@ -104,52 +116,70 @@ def _candidates(folder: str):
                             data += file.read_at(min(read, size - base - read), base + read)
                             end = data.find(END, max(at, read - len(END)))
                         fields = dict(FIELD.findall(data, at, end + 2)) if end > 0 else {}
-                        length = fields.get(b"Content-Length", b"")
-                        if length.isdigit() and b"WARC-Record-ID" in fields:
-                            start, stop = end + 4, end + 4 + int(length)
-                            block = data[start:stop] if stop <= len(data) else file.read_at(int(length), base + start)
-                            found.append([base + at, base + stop + 4, *_content(fields, block)])
+                        length = _number(fields.get(b"Content-Length"))
+                        if length is not None and b"WARC-Record-ID" in fields:
+                            after = base + end + len(END) + length + len(END)
+                            if after <= size:
+                                found.append((base + at, after))
                         at = data.find(VERSION, at + 1)
                 if not found:
                     continue
                 # where the chain from each candidate leaves this range
                 leaves: dict[int, int] = {}
-                for row in reversed(found):
-                    leaves[row[0]] = row[1] if row[1] >= high else leaves.get(row[1], -1)
-                rows = pd.DataFrame(found, columns=["at", "next", "id", "type", "refers_to", "digest", "length"])
+                for start, after in reversed(found):
+                    leaves[start] = after if after >= high else leaves.get(after, -1)
+                rows = pd.DataFrame(found, columns=["at", "next"])
                 yield rows.assign(file=name, part=part, leaves=[leaves[a] for a in rows["at"]])[[f.split()[0] for f in schema.split(", ")]]
 
     return run, schema
 
 
-def _content(fields: dict[bytes, bytes], block: bytes) -> tuple:
+def _content(record: bytes) -> tuple:
     """Page, type, page referred to, and the payload's digest and length: of what is stored, or else as stated."""
+    head, _, block = record.partition(END)
+    fields = dict(FIELD.findall(head + b"\r\n"))
     page = lambda key: fields.get(key, b"").removeprefix(b"<urn:page:").removesuffix(b">").decode() or None
     kind = fields.get(b"WARC-Type", b"").decode()
     if kind == "revisit":
         stated = fields.get(b"WARC-Payload-Digest", b"").removeprefix(b"sha1:").decode()
-        length = fields.get(b"WARC-Payload-Length", b"")
-        return page(b"WARC-Record-ID"), kind, page(b"WARC-Refers-To"), stated, int(length) if length.isdigit() else None
-    payload = block.partition(b"\r\n\r\n")[2]
+        return page(b"WARC-Record-ID"), kind, page(b"WARC-Refers-To"), stated, _number(fields.get(b"WARC-Payload-Length"))
+    payload = memoryview(block)[block.find(END) + len(END) : -len(END)]
     return page(b"WARC-Record-ID"), kind, None, base64.b32encode(hashlib.sha1(payload).digest()).decode(), len(payload)
 
 
-def _on_chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows come by range and place; keeps those on the chain from where the range is entered."""
-    key = due = None
-    for rows in batches:
-        keep = []
-        for file, part, at, after, entered in zip(rows["file"], rows["part"], rows["at"], rows["next"], rows["entered"]):
-            if (file, part) != key:
-                key, due = (file, part), entered
-            keep.append(at == due)
-            due = after if at == due else due
-        if any(keep):
-            yield rows[keep].drop(columns=["entered"])
+def _records(folder: str):
+    """Reads the records on the chain from where each range is entered; candidates come by range and place."""
+    schema = "file string, at bigint, id string, type string, refers_to string, digest string, length bigint"
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        system, _ = open_folder(folder)
+        key = due = name = file = None
+        base, data = 0, b""
+        for rows in batches:
+            found = []
+            for path, part, at, after, entered in zip(rows["file"], rows["part"], rows["at"], rows["next"], rows["entered"]):
+                if (path, part) != key:
+                    key, due = (path, part), entered
+                if at != due:
+                    continue
+                due = after
+                if path != name:
+                    if file:
+                        file.close()
+                    name, file, data = path, system.open_input_file(path), b""
+                if not base <= at <= after <= base + len(data):
+                    base, data = at, file.read_at(max(after - at, READ_BYTES), at)
+                found.append((path, at, *_content(data[at - base : after - base])))
+            if found:
+                yield pd.DataFrame(found, columns=[f.split()[0] for f in schema.split(", ")])
+        if file:
+            file.close()
+
+    return run, schema
 
 
 def read_warc(archives: DataFrame, folder: str) -> DataFrame:
-    """``id``, ``type``, ``refers_to``, ``digest`` and ``length`` of every record in the listed archives."""
+    """``file``, place (``at``), ``id``, ``type``, ``refers_to``, ``digest`` and ``length`` of every record in the listed archives."""
     parts = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = archives.withColumn("part", F.explode(F.sequence(F.lit(0), ((F.col("size") - 1) / SPLIT_BYTES).cast("int"))))
     found = cut(ranges.repartition(parts, "file", "part").mapInPandas(*_candidates(folder)), "candidates")
@@ -165,8 +195,7 @@ def read_warc(archives: DataFrame, folder: str) -> DataFrame:
     entries = entered.join(found, ["file", "at"], "left_semi").select("file", (F.col("at") / SPLIT_BYTES).cast("int").alias("part"), F.col("at").alias("entered"))
     # a record may begin past the range that the one before it ends in, but each range is entered once
     ordered = found.join(entries, ["file", "part"]).repartition(parts, "file", "part").sortWithinPartitions("file", "part", "at")
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ordered.schema.fields if f.name != "entered")
-    return ordered.mapInPandas(_on_chain, schema)
+    return ordered.mapInPandas(*_records(folder))
 
 
 def archive_report(pages: DataFrame, folder: str | None = None) -> DataFrame:

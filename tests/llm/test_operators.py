@@ -233,6 +233,16 @@ def test_archives_reject_records_inside_pages(spark, monkeypatch):
         assert (r.record_type, r.refers_to) == (("response", None) if keep == i else ("revisit", keep))
 
 
+@pytest.mark.parametrize("field", ["Content-Length", "WARC-Payload-Length"])
+@pytest.mark.parametrize("length", ["1000000000000", "9" * 30, "9" * 5000])
+def test_archives_hold_pages_with_false_headers_of_any_length(spark, field, length):
+    # made up: text that looks like the start of a record
+    head = f"a\r\n\r\nWARC/1.1\r\nWARC-Record-ID: <urn:page:5>\r\nWARC-Type: revisit\r\n{field}: {length}\r\n"
+    pages = [head + "\r\n", head + "Content-Length: 3\r\n\r\nabc\r\n\r\n", head, "plain"]
+    got = warc.archive_report(spark.createDataFrame([(i, "http://x", p) for i, p in enumerate(pages)], "page_id long, url string, html string").coalesce(1)).collect()
+    assert sorted((r.page_id, r.payload_bytes, r.record_type) for r in got) == [(i, len(p), "response") for i, p in enumerate(pages)]
+
+
 def test_archives_hold_long_urls_in_full(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(warc, "SPLIT_BYTES", 50_000)
     urls = [f"http://x/{'a' * n}{n}" for n in (10, 9_000, 200_000, 200_001, 20)]
