@@ -8,6 +8,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -295,6 +296,33 @@ def test_main_text_keeps_quotations_and_versions_of_unmarked_pages(spark):
     assert {r.page_id: r.text for r in got} == {i: "\n".join(parts) for i, parts in enumerate(pages)}
 
 
+def test_main_text_keeps_headings_that_pages_share(spark):
+    draw = random.Random(11)
+    text = lambda n: " ".join(prose(draw, n))
+    menu = "<div>Home</div><div>Recipes</div><div>About us</div>"
+    recipes = [(text(20), text(30)) for _ in range(2)]
+    rows = [(i, f"http://a.org/{i}", f"<h2>Ingredients</h2><p>{a}</p><h2>Method</h2><p>{b}</p>") for i, (a, b) in enumerate(recipes)]
+    rows += [(i + 2, f"http://b.org/{i}", f"{menu}<h1>{a}</h1><h2>Ingredients</h2><p>{b}</p><p>All rights reserved</p>") for i, (a, b) in enumerate(recipes)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    expected = [f"Ingredients\n{a}\nMethod\n{b}" for a, b in recipes] + [f"{a}\nIngredients\n{b}" for a, b in recipes]
+    assert {r.page_id: r.text for r in got} == dict(enumerate(expected))
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a "', "<a '\"> ", "<script ", "<script></script ", "<!-- ", "</", "<div>", "<a href=\"x'>", "<p \"\" '>"])
+def test_long_pages_of_unclosed_tags_take_little_time(part):
+    n = 500_000 // len(part)
+    start = time.process_time()
+    main_text.blocks_of("<p>start</p>" + part * n + "</li>" * 100_000)
+    assert time.process_time() - start < 20
+
+
+def test_tags():
+    page = """a<b title="x > y">c</b><!-- <i> --><script>"</p>"</SCRIPT >d<svg width=1 />e<p class='q>f</p>g < h<"""
+    found = [(page[a:b], name) for a, b, _, name, _ in main_text.tags(page)]
+    assert found == [('<b title="x > y">', "b"), ("</b>", "b"), ("<!-- <i> -->", ""), ('<script>"</p>"</SCRIPT >', ""), ("<svg width=1 />", "svg"),
+                     ("<p class='q>", "p"), ("</p>", "p")]
+
+
 def test_toxicity_on_held_out_texts_with_altered_insults():
     draw = random.Random(9)
 
