@@ -4,12 +4,12 @@ For a word that has not been seen yet, greedy longest match proposes tokens.  A
 sequence is what merging would give exactly when every adjacent pair is stable, that is,
 when no merge could ever have joined the two tokens across their border; this is tested
 for all pairs of a batch at once.  Only words with an unstable pair are merged step by
-step.  Words repeat, so each Python worker keeps a bounded table of encoded words.
+step, by the library's own model.  Words repeat, so each Python worker keeps a bounded table of encoded words.
 """
 
 from __future__ import annotations
 
-import hashlib
+import itertools
 import json
 import os
 import re
@@ -68,7 +68,7 @@ class WordEncoder:
         self.ids = {(t[: -len(END)] + END_MARK if t.endswith(END) else t): i for t, i in vocab.items()}
         self.matcher = Automaton()
         for t, i in self.ids.items():
-            self.matcher.add_word(t[::-1], (len(t), i))
+            self.matcher.add_word(t[::-1], i)
         self.matcher.make_automaton()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_re = re.compile("(" + "|".join(re.escape(t) for t in self.special) + ")") if self.special else None
@@ -89,7 +89,6 @@ class WordEncoder:
         made = {new: (rank, a, b) for (a, b), (rank, new) in self.merges.items()}
         self.merge_keys = np.array(sorted((a << 32) | b for a, b in self.merges), np.int64)
         self.merge_ranks = np.array([self.merges[k >> 32, k & 0xFFFFFFFF][0] for k in self.merge_keys.tolist()], np.int64)
-        self.merge_results = np.array([self.merges[k >> 32, k & 0xFFFFFFFF][1] for k in self.merge_keys.tolist()], np.int64)
         borders = []
         for side in (2, 1):
             chains = []
@@ -132,53 +131,13 @@ class WordEncoder:
         Words are read from their end, as the last token must hold the end mark.
         """
         text = "".join(words)[::-1]
-        found = [(end, t) for end, (_, t) in self.matcher.iter_long(text)][::-1]
-        end, tokens = np.array(found, np.int64).reshape(-1, 2).T
+        end, tokens = np.fromiter(itertools.chain.from_iterable(self.matcher.iter_long(text)), np.int64).reshape(-1, 2)[::-1].T
         start = len(text) - 1 - end
         return tokens, np.searchsorted(np.cumsum([len(w) for w in words]), start, side="right")
 
-    def merge(self, words: list[str]) -> list[list[int]]:
-        """Merge the pair of lowest rank, leftmost first, until none is left; one merge in every word at a time."""
-        done: list[list[int]] = [[] for _ in words]
-        order = np.argsort([len(w) for w in words], kind="stable")
-        for at in range(0, len(order), 4096):
-            rows = order[at : at + 4096]
-            parts = [[self.ids[c] for c in words[i][:-2]] + [self.ids[words[i][-2:]]] for i in rows]
-            width = max(map(len, parts)) + 1
-            grid = np.array([p + [-1] * (width - len(p)) for p in parts], np.int64)
-            rank, made = self._merges_of(grid[:, :-1], grid[:, 1:])
-            while len(rows):
-                first = rank.argmin(1)
-                line = np.arange(len(rows))
-                going = rank[line, first] < NEVER
-                for i in np.flatnonzero(~going):
-                    done[rows[i]] = grid[i][grid[i] >= 0].tolist()
-                rows, grid, rank, made, first = rows[going], grid[going], rank[going], made[going], first[going]
-                if not len(rows):
-                    break
-                line = np.arange(len(rows))
-                grid[line, first] = made[line, first]
-                # close the gap that the right part leaves
-                column = np.arange(grid.shape[1] - 1)
-                grid = np.take_along_axis(grid, column + (column > first[:, None]), 1)
-                grid = np.concatenate([grid, np.full((len(rows), 1), -1)], 1)
-                column = np.arange(rank.shape[1] - 1)
-                moved = column + (column > first[:, None])
-                rank = np.concatenate([np.take_along_axis(rank, moved, 1), np.full((len(rows), 1), NEVER)], 1)
-                made = np.concatenate([np.take_along_axis(made, moved, 1), np.full((len(rows), 1), -1)], 1)
-                for side in (first - 1, first):
-                    has = np.flatnonzero(side >= 0)
-                    rank[has, side[has]], made[has, side[has]] = self._merges_of(
-                        grid[has, side[has]], grid[has, side[has] + 1]
-                    )
-        return done
-
-    def _merges_of(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank and result of merging each pair; rank NEVER if there is no such merge."""
-        key = (left << 32) | right
-        at = np.minimum(np.searchsorted(self.merge_keys, key), len(self.merge_keys) - 1)
-        fits = (self.merge_keys[at] == key) & (right >= 0)
-        return np.where(fits, self.merge_ranks[at], NEVER), self.merge_results[at]
+    def merge(self, word: str) -> bytes:
+        """Ids of a word, merged step by step by the library's model, which adds the end mark itself."""
+        return array("I", [t.id for t in self.library.model.tokenize(word.removesuffix(END_MARK))]).tobytes()
 
     def learn(self, words: list[str]) -> None:
         """Encode new words into the table."""
@@ -198,9 +157,8 @@ class WordEncoder:
         ends = (4 * np.searchsorted(owner, np.arange(len(words) + 1))).tolist()
         ids = flat.astype("<u4").tobytes()
         self.cache.update(zip(words, [ids[a:b] for a, b in zip(ends, ends[1:])]))
-        failed = np.flatnonzero(bad).tolist()
-        for i, f in zip(failed, self.merge([shown[i] for i in failed])):
-            self.cache[words[i]] = array("I", f).tobytes()
+        for i in np.flatnonzero(bad).tolist():
+            self.cache[words[i]] = self.merge(shown[i])
 
     def split(self, text: str) -> list[str]:
         """The words of a text without special tokens in it."""
