@@ -31,7 +31,7 @@ END = "</w>"
 END_MARK = ""
 SPLIT_BY_LIBRARY = ""
 NEVER = 1 << 40
-CACHED_WORDS = 250_000
+CACHED_WORDS = 150_000
 #: Up to here every character is its own composed form, and all Unicode versions agree on its class.
 PLAIN_LIMIT = 0x250
 
