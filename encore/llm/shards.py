@@ -1,9 +1,12 @@
-"""Even, reproducible shards of a shuffled corpus, in two passes.
+"""Even shards of a shuffled corpus, in two passes.
 
 The first pass scatters records by seeded hashes: each picks its shard, and within the
 shard one of several buckets that fit into a task's memory.  The second pass shuffles
 each bucket and writes it.  Buckets are uniform samples of their shard, so their
 shuffled contents one after another are a uniform shuffle of the whole.
+
+A record's shard and bucket follow from the seed and the record.  Its place within the bucket
+also depends on the task that shuffles the bucket, so it may change with the number of partitions.
 """
 
 from __future__ import annotations

@@ -18,7 +18,10 @@ from encore.llm.links import components
 from encore.session import cut
 
 COSINE = 0.93
-TABLES = 12
+#: Shorter vectors are filled up with zeros to so many numbers.
+WIDTH = 64
+#: Tables of buckets for vectors of WIDTH numbers, and how many more for each doubling, as near vectors then share a bucket less often.
+TABLES, MORE_TABLES = 12, 4
 #: Hashes in the name of a bucket; with each, 2 * d times as many buckets.
 HASHES = 4
 SEED = 5
@@ -40,10 +43,11 @@ def rotate(x: np.ndarray, signs: np.ndarray) -> np.ndarray:
 
 
 def buckets(x: np.ndarray) -> np.ndarray:
-    """Names of the buckets of each unit vector: TABLES * (1 + HASHES) of them."""
-    x = np.pad(x, ((0, 0), (0, (1 << max(0, x.shape[1] - 1).bit_length()) - x.shape[1])))
+    """Names of the buckets of each unit vector: 1 + HASHES of them in each table."""
+    width = max(WIDTH, 1 << (x.shape[1] - 1).bit_length())  # among few axes, near vectors are often closest to different ones
+    x = np.pad(x, ((0, 0), (0, width - x.shape[1])))
     random, out, line = np.random.default_rng(SEED), [], np.arange(len(x))
-    for table in range(TABLES):
+    for table in range(TABLES + MORE_TABLES * (width // WIDTH).bit_length() - MORE_TABLES):
         first, second = [], []
         for _ in range(HASHES):
             y = rotate(x, random.choice([-1.0, 1.0], (3, x.shape[1])))

@@ -316,6 +316,17 @@ def test_long_pages_of_unclosed_tags_take_little_time(part):
     assert time.process_time() - start < 20
 
 
+@pytest.mark.parametrize("width", [3, 64, 384, 1536])
+def test_near_vectors_share_a_bucket_in_any_dimension(width):
+    draw, cosine = np.random.default_rng(width), vector_dedup.COSINE
+    a, b = draw.normal(size=(2, 200, width))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b = cosine * a + np.sqrt(1 - cosine**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    shared = [len(np.intersect1d(x, y)) > 0 for x, y in zip(vector_dedup.buckets(a), vector_dedup.buckets(b))]
+    assert np.mean(shared) >= 0.97
+
+
 def test_tags():
     page = """a<b title="x > y">c</b><!-- <i> --><script>"</p>"</SCRIPT >d<svg width=1 />e<p class='q>f</p>g < h<"""
     found = [(page[a:b], name) for a, b, _, name, _ in main_text.tags(page)]
