@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.session import cut
+
 
 def keyword_pattern(keyword: Column) -> Column:
     """A LIKE pattern matching any text that contains ``keyword``.
@@ -51,18 +53,17 @@ def _text_grams(text: Column) -> Column:
     return F.array_distinct(F.concat(F.flatten(grams), F.array(F.lit(""))))
 
 
-def keyword_matches(keywords: DataFrame, texts: DataFrame, text_col: str, id_col: str) -> DataFrame:
-    """(keyword, id) for every text that contains the keyword.
+def keyword_matches(keywords: DataFrame, texts: DataFrame, text_col: str) -> DataFrame:
+    """The rows of ``texts`` that contain a keyword, with the ``keyword``.
 
-    Instead of testing every keyword against every text, texts are indexed by their
-    short n-grams and each keyword is equi-joined to the texts holding its key gram;
-    the exact LIKE test then runs only on those candidates.  Work follows the
-    candidate count, and AQE splits a skewed gram (e.g. a single common letter).
+    Instead of testing every keyword against every text, each keyword is equi-joined to
+    the texts that hold its key gram; the exact LIKE test then runs only on those
+    candidates.  Of a text's many grams only those that some keyword asks for are kept.
+    The grams take far more room than the texts' size tells, so they are never the side
+    of a join that is sent to all tasks: the keywords are written first, which shows how few
+    they are, and the candidates are merged.
     """
-    kw = keywords.select("keyword").distinct().withColumn("gram", _search_key(F.col("keyword")))
-    idx = texts.select(id_col, text_col, F.explode(_text_grams(F.col(text_col))).alias("gram"))
-    return (
-        kw.join(idx, "gram")
-        .filter(contains_keyword(F.col(text_col), F.col("keyword")))
-        .select("keyword", id_col)
-    )
+    kw = cut(keywords.select("keyword").distinct().withColumn("gram", _search_key(F.col("keyword"))), "keywords")
+    grams = texts.withColumn("gram", F.explode(_text_grams(F.col(text_col))))
+    candidates = grams.join(kw.select("gram").distinct(), "gram", "left_semi")
+    return kw.join(candidates.hint("merge"), "gram").filter(contains_keyword(F.col(text_col), F.col("keyword"))).drop("gram")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import json
 from decimal import Decimal
 
@@ -236,3 +237,27 @@ def test_album_fields_include_every_new_track(spark):
     t = tables(spark, requests=[request(i, "2026-01-01 00:00:00", 2, "POST", "/api/album", body(old, new)) for i, (old, new, _) in enumerate(lists)])
     got = {r.request_id: (r.valid, r.first_failure) for r in validation.validate_request_fields(t).collect()}
     assert got == {i: (failure is None, failure) for i, (_, _, failure) in enumerate(lists)}
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _sent_to_all_tasks(plan: str) -> list[str]:
+    """The part of the plan below each broadcast."""
+    lines = plan.split("\n")
+    parts = []
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            depth = line.index("BroadcastExchange")
+            below = itertools.takewhile(lambda x: not x[: depth + 1].strip(" :+-"), lines[i + 1 :])
+            parts.append("\n".join(below))
+    return parts
+
+
+def test_grams_of_titles_are_not_broadcast(spark, tmp_path):
+    t = tables(spark, users=[artist(2, "Moon Band")], songs=[song(1, "Blue Moon", 2)], requests=[request(1, "2026-01-01 00:00:00", 5, "GET", "/api/song/moon")])
+    t.songs.write.parquet(f"{tmp_path}/songs")  # a stored table has a size, which is small here
+    found = catalog.search_songs(t.with_frames(songs=spark.read.parquet(f"{tmp_path}/songs")))
+    assert "explode" in _plan(found) and not any("explode" in part for part in _sent_to_all_tasks(_plan(found)))
+    assert [r.song_id for r in found.collect()] == [1]
