@@ -12,6 +12,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -308,6 +309,14 @@ def test_main_text_keeps_headings_that_pages_share(spark):
     assert {r.page_id: r.text for r in got} == dict(enumerate(expected))
 
 
+def test_repeated_passages_are_neighbours_of_different_pages():
+    # made-up codes: a host and twelve words, in order, in batches of two; the second passage goes on over three of them
+    suffixes = [([1] * 14, 5), ([1] * 13 + [2], 5), ([1] * 13 + [2], 5), ([1] * 13 + [2], 7), ([1] * 13 + [2], 6), ([2] * 14, 5), ([2] * 14, 5), ([3] * 14, 1)]
+    rows = [{"suffix": np.array(codes, ">u4").tobytes(), "least": page, "greatest": page, "cells": 1 << page} for codes, page in suffixes]
+    found = [r for b in main_text.repeated_passages(pa.RecordBatch.from_pylist(rows[i : i + 2]) for i in range(0, 8, 2)) for r in b.to_pylist()]
+    assert found == [{"suffix": rows[1]["suffix"], "least": 5, "greatest": 7, "cells": 1 << 5 | 1 << 6 | 1 << 7}]
+
+
 @pytest.mark.parametrize("part", ["<a ", '<a "', "<a '\"> ", "<script ", "<script></script ", "<!-- ", "</", "<div>", "<a href=\"x'>", "<p \"\" '>"])
 def test_long_pages_of_unclosed_tags_take_little_time(part):
     n = 500_000 // len(part)
