@@ -261,3 +261,16 @@ def test_grams_of_titles_are_not_broadcast(spark, tmp_path):
     found = catalog.search_songs(t.with_frames(songs=spark.read.parquet(f"{tmp_path}/songs")))
     assert "explode" in _plan(found) and not any("explode" in part for part in _sent_to_all_tasks(_plan(found)))
     assert [r.song_id for r in found.collect()] == [1]
+
+
+def test_playlist_searches_meet_all_blocks_of_matches_last(spark, monkeypatch):
+    monkeypatch.setattr(catalog, "BLOCK_MATCHES", 3, raising=False)
+    lists = [(i, f"Blue {i}", i % 4 == 0, 1 + i % 2, []) for i in range(20)]
+    subs = [(1, ts("2025-01-01 00:00:00"), ts("2027-01-01 00:00:00"), Decimal("7.00"), 1)]
+    log = [request(i, "2026-01-01 00:00:00", 1 + i % 2, "GET", "/api/playlist/" + ("blue" if i < 5 else "red")) for i in range(7)]
+    found = catalog.search_playlists(tables(spark, users=[consumer(1), consumer(2)], playlists=lists, subscriptions=subs, requests=log))
+    # lists of account 1 have even numbers, and so have all private ones
+    expected = [(r, p) for r in range(5) for p in range(20) if p % 4 or r % 2 == 0]
+    assert sorted((r.request_id, r.playlist_id) for r in found.collect()) == expected
+    last_join = next(line for line in _plan(found).split("\n") if "Join" in line)
+    assert "keyword" in last_join  # names and owners are looked up before, so that no join shuffles the result
