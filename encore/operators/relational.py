@@ -17,6 +17,9 @@ from encore.functions.batch import serial_accept
 from encore.functions.trees import climb
 from encore.session import cut
 
+#: Raw rows among which one task looks for copies and repeated ids.
+ROWS_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class Relation:
@@ -78,11 +81,14 @@ RELATIONS = (
 def _candidates(raw: DataFrame, relation: Relation) -> DataFrame:
     """The rows that a table would get, copies of a raw row once, with ``_order`` for the order of loading.
 
-    Rows are dealt out by id, which serves the search for copies and for repeated ids alike.
+    Rows are dealt out by id, which serves the search for copies and for repeated ids alike.  A task
+    holds its rows in memory for that, so it gets about ROWS_PER_TASK of them, however large the table.
     Different rows of one id, which the raw tables shouldn't hold, load in the order of a hash.
     """
     place = F.struct(F.col("id").alias("_id"), F.xxhash64(*raw.columns).alias("_tie"))
-    rows = raw.repartition("id").distinct().where(relation.where).select("*", place.alias("_place"))
+    tasks = raw.count() // ROWS_PER_TASK + 1
+    dealt = raw.repartition(tasks, "id") if tasks > 1 else raw.repartition("id")
+    rows = dealt.distinct().where(relation.where).select("*", place.alias("_place"))
     names = [c for c in relation.columns if c != "*"] or raw.columns
     rows = rows.selectExpr(*names, "_place")
     if "position" not in rows.columns:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from encore.operators import relational
 from encore.operators.relational import RELATIONS, build_service_tables
 from tests.builders import admin, artist, consumer, song, tables, ts
 
@@ -85,3 +86,11 @@ def test_comments_that_share_an_id(spark, tmp_path):
     )
     got = {r.table_name: (r.loaded, r.rejected) for r in build_service_tables(t, str(tmp_path / "out")).collect()}
     assert got["comments"] == (5, 4)
+
+
+def test_tasks_get_no_more_rows_as_tables_grow(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 2, raising=False)
+    publishers = next(r for r in relational.RELATIONS if r.name == "publishers")
+    raw = spark.createDataFrame([(i // 2, "Label", f"{i // 2}@example.com") for i in range(40)], "id long, name string, email string")
+    rows = relational._candidates(raw, publishers)
+    assert rows.rdd.getNumPartitions() == 21 and rows.count() == 20
