@@ -12,13 +12,13 @@ row per key across batches.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -129,15 +129,14 @@ class _Tables:
         self.songs = read_table(spark, root, "songs")
 
 
-def _counted_play_stream(spark: SparkSession, root: str, files_per_trigger: int | None) -> DataFrame:
+def _counted(spark: SparkSession, root: str, plays: DataFrame) -> DataFrame:
+    """Streamed plays of existing songs by consumers.
+
+    The songs and consumers of a partition are hashed, so that plays needn't be sorted to look them up.
+    """
     songs = read_table(spark, root, "songs").select(F.col("id").alias("songs_id"))
     consumers = consumer_ids(_Tables(spark, root))
-    return (
-        table_stream(spark, root, "streams", files_per_trigger)
-        .dropDuplicates(["id"])
-        .join(songs, "songs_id", "left_semi")
-        .join(consumers, "consumers_users_id", "left_semi")
-    )
+    return plays.join(songs.hint("shuffle_hash"), "songs_id", "left_semi").join(consumers.hint("shuffle_hash"), "consumers_users_id", "left_semi")
 
 
 def daily_song_plays_stream(spark: SparkSession, root: str, run: StreamRun | None = None, files_per_trigger: int | None = None) -> DataFrame:
@@ -148,7 +147,7 @@ def daily_song_plays_stream(spark: SparkSession, root: str, run: StreamRun | Non
     """
     run = run or StreamRun.fresh(spark, "daily_song_plays_stream")
     counts = (
-        _counted_play_stream(spark, root, files_per_trigger)
+        _counted(spark, root, table_stream(spark, root, "streams", files_per_trigger).dropDuplicates(["id"]))
         .groupBy(F.col("songs_id").alias("song_id"), F.to_date("stream_time").alias("day"))
         .agg(F.count(F.lit(1)).alias("plays"))
     )
@@ -157,42 +156,80 @@ def daily_song_plays_stream(spark: SparkSession, root: str, run: StreamRun | Non
     return _latest(changes, ["song_id", "day"]).select("song_id", "day", "plays")
 
 
-TOP10_STATE = "songs array<bigint>, counts array<bigint>, last_play string"
-TOP10_ROWS = "consumer_id bigint, position smallint, songs_id bigint, stream_count bigint, last_updated string"
+#: Listeners whose ids differ in so many last bits alone are kept together.
+LISTENER_BITS = 5
+#: What is kept for them: ids of their plays; listener, song and number of plays of each pair; each listener's last play.
+TOP10_STATE = {"plays": "<i8", "listeners": "u1", "songs": "<i8", "counts": "<u4", "last": "<i8"}
+TOP10_ROWS = "consumer_id bigint, position smallint, songs_id bigint, stream_count bigint, last_updated bigint"
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def _microseconds(time: str) -> Column:
+    """A time without zone as microseconds since 1970, whatever the session's time zone."""
+    minutes = (F.unix_date(F.to_date(time)).cast("long") * 24 + F.hour(time)) * 60 + F.minute(time)
+    return minutes * 60_000_000 + (F.expr(f"extract(SECOND FROM {time})") * 1_000_000).cast("long")
 
 
 def _refresh_top10(key: tuple, plays: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add new plays to a listener's counts and give the new top ten, once there are ten songs.
+    """Add new plays to the counts of some listeners and give the top tens of those who have new ones and ten songs.
 
-    Ties go to the lower song id.  Times are texts, which sort as the times do.
+    A play whose id was seen before changes nothing.  Ties go to the lower song id.
     """
-    songs, counts, last = state.get if state.exists else ([], [], "")
-    held = dict(zip(songs, counts))
-    for batch in plays:
-        for song, n in batch["songs_id"].value_counts().items():
-            held[song] = held.get(song, 0) + n
-        last = max(last, batch["stream_time"].max())
-    state.update(([int(s) for s in held], [int(n) for n in held.values()], last))
-    if len(held) >= 10:
-        top = heapq.nsmallest(10, held.items(), key=lambda x: (-x[1], x[0]))
-        yield pd.DataFrame(
-            {"consumer_id": key[0], "position": range(1, 11), "songs_id": [s for s, _ in top], "stream_count": [n for _, n in top], "last_updated": last}
-        )
+    listeners = 1 << LISTENER_BITS
+    if state.exists:
+        seen, owner, song, n, last = (np.frombuffer(held, kind) for held, kind in zip(state.get, TOP10_STATE.values()))
+    else:
+        seen, owner, song, n, last = (np.zeros(0, kind) for kind in TOP10_STATE.values())
+        last = np.full(listeners, np.iinfo(np.int64).min)
+    batches = list(plays)
+    new = {c: np.concatenate([batch[c].to_numpy() for batch in batches]) for c in ("id", "consumers_users_id", "songs_id", "played")}
+    ids, rows = np.unique(new["id"], return_index=True)
+    fresh = ~np.isin(ids, seen, assume_unique=True)
+    ids, rows = ids[fresh], rows[fresh]
+    if not len(rows):
+        return
+    touched = new["consumers_users_id"][rows] & (listeners - 1)
+    last = last.copy()
+    np.maximum.at(last, touched, new["played"][rows])
+
+    owner, song = np.concatenate([owner, touched]), np.concatenate([song, new["songs_id"][rows]])
+    n = np.concatenate([n, np.ones(len(rows), np.int64)]).astype(np.int64)
+    order = np.lexsort((song, owner))
+    owner, song, n = owner[order], song[order], n[order]
+    first = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (song[1:] != song[:-1])]))
+    owner, song, n = owner[first], song[first], np.add.reduceat(n, first)
+    held = (np.concatenate([seen, ids]), owner, song, n, last)
+    state.update(tuple(x.astype(kind).tobytes() for x, kind in zip(held, TOP10_STATE.values())))
+
+    listed = np.bincount(owner, minlength=listeners) >= 10
+    listed &= np.bincount(touched, minlength=listeners) > 0
+    owner, song, n = (x[listed[owner]] for x in (owner, song, n))
+    order = np.lexsort((song, -n, owner))  # listeners stay where they were, as they are sorted
+    position = np.arange(len(owner)) - np.searchsorted(owner, owner) + 1
+    top, position = order[position <= 10], position[position <= 10]
+    if len(top):
+        consumer = (key[0] << LISTENER_BITS) + owner[top].astype(np.int64)
+        yield pd.DataFrame({"consumer_id": consumer, "position": position, "songs_id": song[top], "stream_count": n[top], "last_updated": last[owner[top]]})
 
 
 def top10_incremental(spark: SparkSession, root: str, run: StreamRun | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Every listener's top ten kept current from the play stream.
 
-    The state store keeps each listener's counts by song.  A micro-batch touches the listeners
-    with new plays alone: their counts grow and their new top tens are written for
-    that batch, while all other lists stay as they are.  Returns the current top-10 table.
+    The state store keeps each listener's counts by song and the ids of the plays behind them, packed
+    for a few listeners at a time.  A micro-batch refreshes the listeners with new plays alone: their
+    counts grow and their new top tens are written for that batch, while all other lists stay as
+    they are.  Returns the current top-10 table.
     """
     run = run or StreamRun.fresh(spark, "top10_incremental")
-    plays = _counted_play_stream(spark, root, files_per_trigger).select("consumers_users_id", "songs_id", F.col("stream_time").cast("string"))
-    tops = plays.groupBy("consumers_users_id").applyInPandasWithState(_refresh_top10, TOP10_ROWS, TOP10_STATE, "update", GroupStateTimeout.NoTimeout)
+    plays = _counted(spark, root, table_stream(spark, root, "streams", files_per_trigger)).select(
+        F.shiftright("consumers_users_id", LISTENER_BITS).alias("listeners"), "id", "consumers_users_id", "songs_id", _microseconds("stream_time").alias("played")
+    )
+    held = ", ".join(f"{name} binary" for name in TOP10_STATE)
+    tops = plays.groupBy("listeners").applyInPandasWithState(_refresh_top10, TOP10_ROWS, held, "update", GroupStateTimeout.NoTimeout)
     _run(tops.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{run.output}/top10")), run)
     written = _read_or_empty(spark, f"{run.output}/top10", TOP10_ROWS)
-    return _latest(written, ["consumer_id"]).withColumn("last_updated", F.col("last_updated").cast("timestamp_ntz"))
+    since = F.make_dt_interval(secs=(F.col("last_updated").cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)"))
+    return _latest(written, ["consumer_id"]).withColumn("last_updated", F.expr(EPOCH) + since)
 
 
 # ---------------------------------------------------------------- logins

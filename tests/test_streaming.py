@@ -65,3 +65,18 @@ def test_quota_stream_and_play_ingest_equal_batch(spark, data_dir):
     assert_same_rows(streaming.rate_limit_audit_stream(spark, root).collect(), rate_limit_audit(t).collect(), "quota stream")
     cols = ["id", "stream_time", "songs_id", "consumers_users_id", "received_at"]
     assert_same_rows(streaming.ingest_play_events(spark, root).collect(), counted_plays(t).select(*cols).collect(), "plays")
+
+
+def test_top10_state_has_no_row_for_each_play(spark):
+    root = tempfile.mkdtemp(prefix="encore-stream-")
+    listeners = [32, 33, 95]  # the first two share a row
+    _write_file(spark, [consumer(u) for u in listeners], "users", root, "users.parquet")
+    _write_file(spark, [song(s, f"S{s}", 9) for s in range(1, 13)], "songs", root, "songs.parquet")
+    plays = [(1000 * u + 12 * k + s, ts("2025-03-01 10:00:00.000001"), s, u, ts("2025-03-01 10:00:01")) for u in listeners for s in range(1, 13) for k in range(s)]
+    _write_file(spark, plays, "streams", root, "streams-1.parquet")
+    run = streaming.StreamRun.fresh(spark, "t-top10-state")
+    top = streaming.top10_incremental(spark, root, run)
+    assert_same_rows(top.collect(), top10_songs(Tables(spark, root, streams=spark.createDataFrame(plays, SCHEMAS["streams"]))).collect(), "top10")
+    operators = [row.operatorId for row in spark.read.format("state-metadata").load(run.checkpoint).select("operatorId").distinct().collect()]
+    held = sum(spark.read.format("statestore").option("operatorId", i).load(run.checkpoint).count() for i in operators)
+    assert held == 2
