@@ -34,13 +34,22 @@ def _with_keys(docs: DataFrame) -> tuple[DataFrame, str]:
     return cut(docs.withColumn(key, F.monotonically_increasing_id()), "keyed"), key
 
 
+def _without(keyed: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+    """The rows whose key isn't among the dropped ones.
+
+    These are written first, so that their size is known before the join is planned: while they are few,
+    they go to every task and no text is shuffled.
+    """
+    return keyed.join(cut(dropped, "dropped"), key, "left_anti")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each group of near-copies, the one with the least id; rows without an id come last."""
     keyed, key = _with_keys(docs)
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("key"))
     groups = jaccard_join.group_near_copies(keyed.select(order.alias("place"), "text"), id_col="place")
     copies = groups.where("place.key <> component_id.key").select(F.col("place.key").alias(key))
-    return keyed.join(copies, key, "left_anti").select(docs.columns)
+    return _without(keyed, copies, key).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,7 +57,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
     keyed, key = _with_keys(docs)
     rows = keyed.select(key, "text")
     leaks = decontaminate.find_leaks(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col=key)
-    return keyed.join(leaks.select(key).distinct(), key, "left_anti").select(docs.columns)
+    return _without(keyed, leaks.select(key).distinct(), key).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -184,6 +184,16 @@ def test_pipeline_stages_judge_rows_with_repeated_or_missing_ids(spark, tmp_path
     assert kept.columns == clean.columns == docs.columns and {tuple(r)[2:] for r in kept.collect()} == {("own", 2, 3)}
 
 
+def test_dropping_a_few_rows_shuffles_no_texts(spark, tmp_path):
+    item = " ".join(prose(random.Random(12), 40))
+    docs = spark.createDataFrame([(i, f"{item} {i}" if i < 2 else f"text {i}") for i in range(9)], "doc_id long, text string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for stage, left in ((corpus_pipeline.drop_near_copies, 8), (corpus_pipeline.drop_benchmark_leaks, 7)):
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.count() == left
+        assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(8)
     base = draw.normal(size=(40, 24))
