@@ -9,6 +9,7 @@ import itertools
 import random
 import re
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -73,6 +74,35 @@ def test_encoding_of_random_words(library):
     assert got == [e.ids for e in library.encode_batch(words, add_special_tokens=False)]
 
 
+def test_encoding_of_letters_that_change_alphabet_in_lower_case(library):
+    words = ["aȺb", "Ⱦ'S", "xİy'll", "It's ''Tis we'Really ÉTÉ²½ß"]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids, _ in bpe.WordEncoder(bpe.default_path()).encode(words)]
+    assert got == [e.ids for e in library.encode_batch(words, add_special_tokens=False)]
+
+
+def test_a_word_is_looked_up_once_however_often_it_stands_in_texts():
+    class Counted(dict):
+        reads = 0
+
+        def __getitem__(self, key):
+            self.reads += 1
+            return super().__getitem__(key)
+
+    coder = bpe.WordEncoder(bpe.default_path())
+    coder.cache = Counted()
+    assert len({ids for ids, _ in coder.encode(["one and one is two"] * 500, decode=False)}) == 1
+    assert coder.cache.reads <= 10
+
+
+def test_the_encoder_takes_little_memory_to_load():
+    tracemalloc.start()
+    try:
+        coder = bpe.WordEncoder(bpe.default_path())
+        assert coder.names and tracemalloc.get_traced_memory()[1] < 25e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_blocks_of_ids_round_trip():
     draw = np.random.default_rng(3)
     for high in (1, 2, 300, 49_408, 2**32):
