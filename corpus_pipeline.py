@@ -62,7 +62,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, with its language and source."""
-    coded = bpe.encode_documents(docs, keep=("lang", "source"))
+    coded = bpe.encode_documents(docs, keep=("lang", "source"), decode=False)
     return coded.select("doc_id", "lang", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 
