@@ -262,6 +262,19 @@ def test_shards_are_complete_and_grow_by_the_new_one_only(docs, texts):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def find_node(df, name: str):
+    """The first operator of a kind in a plan, from its result down the first inputs."""
+    node = df._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != name:
+        node = node.children().apply(0)
+    return node
+
+
+def test_places_in_shards_are_joined_without_texts(spark):
+    report = shards.shard_report(spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string"))
+    assert "text#" not in find_node(report, "Join").output().toString()
+
+
 def test_archives_reject_records_inside_pages(spark, monkeypatch):
     monkeypatch.setattr(warc, "SPLIT_BYTES", 700)
     fake = warc._record(77, "http://fake", b"x" * 900, b"", 77, "2020-01-01T00:00:00Z").decode()
