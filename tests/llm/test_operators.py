@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from encore.llm import bpe, decontaminate, jaccard_join, main_text, shards, token_files, toxicity, url_rules, vector_dedup, warc
+from encore.session import cut
 from encore.llm.links import components
 
 DOCS = "doc_id long, text string, lang string, id string, n int, node long"  # with names that the operators use themselves
@@ -275,6 +276,19 @@ def test_places_in_shards_are_joined_without_texts(spark):
     assert "text#" not in find_node(report, "Join").output().toString()
 
 
+def test_only_pages_that_may_be_repeated_are_joined(spark, tmp_path, monkeypatch):
+    written = {}
+    monkeypatch.setattr(warc, "cut", lambda df, label: written.setdefault(label, df) and cut(df, label))
+    pages = [(1, "a"), (2, "b"), (3, "a"), (None, "a"), (None, "c"), (4, None), (5, "")]
+    pages = spark.createDataFrame([(i, "http://x", p) for i, p in pages], "page_id long, url string, html string")
+    got = warc.read_warc(warc.write_warc(pages, str(tmp_path)), str(tmp_path)).collect()
+    assert sorted(((r.id, r.refers_to) for r in got), key=str) == sorted(
+        [("1", "3"), ("2", None), ("3", None), (None, None), (None, None), ("4", "5"), ("5", None)], key=str
+    )
+    alone = find_node(written["archives"], "Union").children().apply(0).toString()
+    assert "Join" not in alone
+
+
 def test_archives_reject_records_inside_pages(spark, monkeypatch):
     monkeypatch.setattr(warc, "SPLIT_BYTES", 700)
     fake = warc._record(77, "http://fake", b"x" * 900, b"", 77, "2020-01-01T00:00:00Z").decode()
