@@ -29,8 +29,15 @@ def _free_name(docs: DataFrame, name: str) -> str:
 
 
 def _with_keys(docs: DataFrame) -> tuple[DataFrame, str]:
-    """The documents, each row with a key of its own, as ids may repeat or be missing, and the key's column; written, so that keys stay the same."""
+    """The documents, each row with a key of its own, and the key's column.
+
+    Ids are keys unless some repeat or are missing.  Then rows are numbered instead, and written, so that
+    numbers stay the same.
+    """
     key = _free_name(docs, "row_key")
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs.withColumn(key, F.col("doc_id")), key
     return cut(docs.withColumn(key, F.monotonically_increasing_id()), "keyed"), key
 
 

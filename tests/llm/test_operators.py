@@ -225,6 +225,16 @@ def test_dropping_a_few_rows_shuffles_no_texts(spark, tmp_path):
         assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
 
 
+def test_texts_are_not_written_again_to_drop_rows_that_ids_tell_apart(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(corpus_pipeline, "cut", lambda df, label: written.append(df.columns) or cut(df, label))
+    item = " ".join(prose(random.Random(12), 40))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame([(3, item), (4, "text")], "doc_id long, text string"), str(tmp_path))
+    assert [tuple(r) for r in kept.collect()] == [(4, "text")]
+    assert written and all("text" not in columns for columns in written)
+
+
 def test_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(8)
     base = draw.normal(size=(40, 24))
